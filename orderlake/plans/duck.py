@@ -5,6 +5,8 @@ beside each job.  They state in plain SQL what the Spark expressions in
 
 from __future__ import annotations
 
+from orderlake.schema import RAW_ORDER_COLUMNS
+
 
 def num(col: str) -> str:
     """Plain decimal text as an exact number, else NULL."""
@@ -48,16 +50,7 @@ def moment(col: str) -> str:
 def canceled_first(alias: str = "o") -> str:
     """Window ordering that picks one row per order id: a cancellation first,
     then the least row comparing every column as text, NULL lowest."""
-    cols = [
-        "order_id", "store_id", "channel_id", "order_status", "order_amount",
-        "order_delivery_fee", "order_delivery_cost", "order_created_hour",
-        "order_created_minute", "order_created_day", "order_created_month",
-        "order_created_year", "order_moment_created", "order_moment_accepted",
-        "order_moment_ready", "order_moment_collected", "order_moment_in_expedition",
-        "order_moment_delivering", "order_moment_delivered", "order_moment_finished",
-        "order_metric_cycle_time",
-    ]
-    keys = ", ".join(f"{alias}.{c} ASC NULLS FIRST" for c in cols)
+    keys = ", ".join(f"{alias}.{c} ASC NULLS FIRST" for c in RAW_ORDER_COLUMNS)
     return (
         f"CASE WHEN upper(trim({alias}.order_status)) = 'CANCELED' THEN 0 ELSE 1 END, {keys}"
     )
