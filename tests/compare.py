@@ -32,7 +32,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        return (1, round(f, 6))
+        return (1, round(f, 3))
     if isinstance(v, dt.datetime):
         return (3, v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
@@ -46,11 +46,22 @@ def normalise(rows) -> list[tuple]:
 
 def assert_same_rows(df, sql: str, data_dir: str) -> None:
     """The DataFrame and the SQL return the same columns and the same multiset
-    of rows; numbers compare to six decimals."""
+    of rows; numbers compare within a small tolerance."""
     cols, expected = duck_rows(sql, data_dir)
     got = [tuple(r) for r in df.collect()]
     assert df.columns == cols, (df.columns, cols)
     assert len(got) == len(expected), (len(got), len(expected))
-    a, b = normalise(got), normalise(expected)
+    key = lambda r: tuple(_norm(v) for v in r)
+    a, b = sorted(got, key=key), sorted(expected, key=key)
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
+
+
+def _close(x, y) -> bool:
+    for u, v in zip(x, y):
+        if isinstance(u, (int, float, decimal.Decimal)) and isinstance(v, (int, float, decimal.Decimal)):
+            if not math.isclose(float(u), float(v), rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif _norm(u) != _norm(v):
+            return False
+    return True
