@@ -7,6 +7,7 @@ Parquet is the default storage format because it is always available.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +25,36 @@ def create_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
 
 
+def _version_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one version of table `name`, inside its layer."""
+    layer, _, table = name.rpartition(".")
+    root = spark.catalog.getDatabase(layer).locationUri if layer else spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{table}__v{uuid.uuid4().hex[:12]}"
+
+
 def write_table(
     df: DataFrame,
     name: str,
     fmt: str = DEFAULT_FORMAT,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Create or replace a managed table with the rows of `df`.
+    """Create or replace a table with the rows of `df`; `df` may read it.
 
-    Returns the table as stored, read back from the catalog.
+    Every version is written to its own folder.  An existing table with the
+    same columns is switched to the new folder in one catalog operation once
+    the write has committed, so readers never see a half-written table and a
+    failed write leaves the old rows in place.  A table whose columns change
+    is re-created.  Returns the table as stored, read back from the catalog.
     """
     spark = df.sparkSession
-    layer = name.split(".")[0] if "." in name else None
-    if layer:
-        create_layer(spark, layer)
-    writer = df.write.format(fmt).mode("overwrite")
+    if "." in name:
+        create_layer(spark, name.split(".")[0])
+    if spark.catalog.tableExists(name):
+        current = spark.table(name)
+        if current.schema == df.schema and not partition_by:
+            return replace_contents(df, name, fmt)
+        drop_table(spark, name)
+    writer = df.write.format(fmt).mode("overwrite").option("path", _version_path(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -117,3 +133,48 @@ def write_path(
     writer.save(path)
     reader = spark.read.format(fmt).schema(df.schema)
     return reader.load(path).select(*df.columns)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def replace_contents(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Replace a table's rows with `df`, which may read the table itself.
+
+    The new rows are written to a fresh folder; only when that write has
+    committed is the table pointed at it, in one catalog operation.  A job
+    that stops half-way leaves the table as it was.  Earlier versions stay
+    on storage for readers still holding them.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        return write_table(df, name, fmt)
+    version = _version_path(spark, name)
+    df.write.format(fmt).mode("errorifexists").save(version)
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def merge_by_key(updates: DataFrame, name: str, keys: str | Sequence[str]) -> DataFrame:
+    """Upsert: rows of `updates` replace the table's rows with equal keys;
+    new keys are inserted and other rows stay.  NULL keys match each other.
+
+    `updates` must hold at most one row per key.  Merging the same updates
+    twice leaves the table unchanged.
+    """
+    spark = updates.sparkSession
+    if not spark.catalog.tableExists(name):
+        return write_table(updates, name)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    current = spark.table(name)
+    incoming = updates.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
+    cond = None
+    for i, k in enumerate(keys):
+        eq = current[f"`{k}`"].eqNullSafe(incoming[f"__k{i}"])
+        cond = eq if cond is None else cond & eq
+    kept = current.join(incoming, cond, "left_anti")
+    return replace_contents(kept.unionByName(updates.select(*current.columns)), name)
