@@ -5,11 +5,11 @@ into one task, and an unpartitioned `ntile` window moves every row into one
 partition.  Both stop scaling long before the data does.  The operators here
 keep the work distributed:
 
-* `values_at_ranks` first reduces the column to (value, count) pairs, a
-  map-side combined aggregation.  It buckets those pairs by approximate
-  quantile bounds, counts each bucket, and only then orders the values of
-  the few buckets that hold a requested rank.  No task ever sees more than
-  one bucket, and a value repeated by a third of all rows is still one pair.
+* `RankIndex` first reduces the column to (value, count) pairs, a map-side
+  combined aggregation.  It buckets those pairs by approximate quantile
+  bounds and orders values only inside each bucket, adding the bucket's
+  offset from a one-row-per-bucket table.  No task ever sees more than one
+  bucket, and a value repeated by a third of all rows is still one pair.
 
 * `global_ntile` range-partitions rows on the sort key plus a random
   tie-breaker, so even one hot key spreads over many tasks.  Each row's
@@ -52,68 +52,99 @@ def _bucketed(counts: DataFrame, distinct_values: int) -> DataFrame:
     return counts.withColumn("b", bucket)
 
 
-def values_at_ranks(counts: DataFrame, ranks: list[int]) -> dict[int, object]:
-    """The value at each 0-based rank of the sorted multiset given as (v, n).
+class RankIndex:
+    """Sorted (value, count) pairs with each value's first 0-based position.
 
-    Ranks outside the multiset map to None.
+    Built once from `value_counts`: buckets are sized by one small job,
+    positions inside a bucket come from a running sum over that bucket only,
+    and the bucket's offset is added from a table with one row per bucket.
+    The index is kept (persisted) until `close`, so every later question --
+    the value at a rank, or how many values fall in a range -- is a single
+    filter or aggregate over it.
     """
-    counts = counts.persist()
-    try:
+
+    def __init__(self, counts: DataFrame):
+        spark = counts.sparkSession
+        # Keep the pairs while the index is built, so the input is read once.
+        counts = counts.persist()
         summary = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).first()
-        distinct_values, total = summary["d"], summary["total"] or 0
-        wanted = sorted({r for r in ranks if 0 <= r < total})
-        result: dict[int, object] = {r: None for r in ranks}
-        if not wanted:
-            return result
-        bucketed = _bucketed(counts, distinct_values)
-        sizes = bucketed.groupBy("b").agg(F.sum("n").alias("size")).orderBy("b").collect()
-        targets = []  # (rank, bucket, rank inside bucket)
-        start = 0
-        for row in sizes:
-            end = start + row["size"]
-            targets.extend((r, row["b"], r - start) for r in wanted if start <= r < end)
-            start = end
-        target_df = counts.sparkSession.createDataFrame(targets, "r long, b int, local long")
-        needed = sorted({t[1] for t in targets})
+        self.total = summary["total"] or 0
+        bucketed = _bucketed(counts, summary["d"])
         w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cumulative = (
-            bucketed.where(F.col("b").isin(needed))
-            .withColumn("cum", F.sum("n").over(w))
-            .withColumn("first", F.col("cum") - F.col("n"))
-        )
-        # The size of target_df is bounded by the number of requested ranks.
-        found = (
-            cumulative.join(F.broadcast(target_df), "b")
-            .where((F.col("local") >= F.col("first")) & (F.col("local") < F.col("cum")))
-            .select("r", "v")
-            .collect()
-        )
-        for row in found:
-            result[row["r"]] = row["v"]
-        return result
-    finally:
+        local = bucketed.withColumn("start", F.sum("n").over(w) - F.col("n"))
+        if summary["d"] <= VALUES_PER_BUCKET:
+            indexed = local.select("v", "n", "start")
+        else:
+            sizes = bucketed.groupBy("b").agg(F.sum("n").alias("size")).orderBy("b").collect()
+            offsets, start = [], 0
+            for row in sizes:
+                offsets.append((row["b"], start))
+                start += row["size"]
+            # One row per bucket: bounded by the bucket count.
+            offset_df = spark.createDataFrame(offsets, "b int, offset long")
+            indexed = local.join(F.broadcast(offset_df), "b").select(
+                "v", "n", (F.col("start") + F.col("offset")).alias("start")
+            )
+        self.index = indexed.persist()
+        self.index.count()
         counts.unpersist()
 
+    def values_at(self, ranks: list[int]) -> dict[int, object]:
+        """The value at each 0-based rank; None outside the data."""
+        wanted = sorted({r for r in ranks if 0 <= r < self.total})
+        out: dict[int, object] = {r: None for r in ranks}
+        if not wanted:
+            return out
+        cond = None
+        for r in wanted:
+            hit = (F.col("start") <= F.lit(r)) & (F.lit(r) < F.col("start") + F.col("n"))
+            cond = hit if cond is None else cond | hit
+        rows = self.index.where(cond).select("v", "start", "n").collect()
+        for r in wanted:
+            for row in rows:
+                if row["start"] <= r < row["start"] + row["n"]:
+                    out[r] = row["v"]
+        return out
+
+    def range_stats(self, low, high) -> tuple[int, int, object]:
+        """(count, first rank, largest value) of the values in [low, high]."""
+        inside = self.index
+        if low is not None:
+            inside = inside.where((F.col("v") >= F.lit(low)) & (F.col("v") <= F.lit(high)))
+        row = inside.agg(F.sum("n").alias("n"), F.min("start").alias("first"), F.max("v").alias("top")).first()
+        return row["n"] or 0, row["first"] or 0, row["top"]
+
+    def quantiles(self, probs: list[float], low=None, high=None) -> tuple[int, list[Decimal | None]]:
+        """Exact quantiles of the values in [low, high] (all when unbounded)
+        at 0-based position p*(n-1), interpolating between neighbours."""
+        n, first, _ = (self.total, 0, None) if low is None else self.range_stats(low, high)
+        if n == 0:
+            return 0, [None for _ in probs]
+        positions = [Decimal(str(p)) * (n - 1) for p in probs]
+        ranks = set()
+        for h in positions:
+            ranks.update({first + int(h), first + min(int(h) + 1, n - 1)})
+        values = self.values_at(sorted(ranks))
+        out = []
+        for h in positions:
+            lo = int(h)
+            a = Decimal(values[first + lo])
+            b = Decimal(values[first + min(lo + 1, n - 1)])
+            out.append(a + (h - lo) * (b - a))
+        return n, out
+
+    def close(self) -> None:
+        self.index.unpersist()
+
 
 def interpolated_quantiles(counts: DataFrame, probs: list[float]) -> tuple[int, list[Decimal | None]]:
     """Exact quantiles at 0-based position p*(n-1), interpolating linearly
     between neighbours, as exact decimals.  Returns (n, quantiles)."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return 0, [None for _ in probs]
-    positions = [Decimal(str(p)) * (total - 1) for p in probs]
-    ranks = set()
-    for h in positions:
-        lo = int(h)
-        ranks.update({lo, min(lo + 1, total - 1)})
-    values = values_at_ranks(counts, sorted(ranks))
-    out = []
-    for h in positions:
-        lo = int(h)
-        hi = min(lo + 1, total - 1)
-        a, b = Decimal(values[lo]), Decimal(values[hi])
-        out.append(a + (h - lo) * (b - a))
-    return total, out
+    index = RankIndex(counts)
+    try:
+        return index.quantiles(probs)
+    finally:
+        index.close()
 
 
 def exact_median(df: DataFrame, value: Column) -> Decimal | None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
-from orderlake.operators.quantiles import global_ntile, interpolated_quantiles, value_counts
+from orderlake.operators.quantiles import RankIndex, global_ntile, interpolated_quantiles, value_counts
 from orderlake.plans import duck
 from orderlake.schema import RAW_ORDER_COLUMNS
 from orderlake.sources.files import read_table
@@ -292,39 +292,31 @@ def iqr_trim(df: DataFrame, value: Column, k: float = 1.5) -> dict:
     removes nothing.
 
     Each round's survivors are the original values inside the intersection
-    of all fences so far, so every round is one filter over the same
-    (value, count) pairs; lineage does not grow with the number of rounds.
+    of all fences so far, so every round asks the same rank index about one
+    value range: one aggregate for the range and one lookup for the
+    quartiles.  Lineage does not grow with the number of rounds.
     """
-    counts = value_counts(df, value).persist()
+    index = RankIndex(value_counts(df, value))
     try:
         lo = hi = None
         rounds = 0
         factor = Decimal(str(k))
+        n = index.total
         while True:
-            current = counts
-            if lo is not None:
-                current = counts.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            n, (q1, q3) = interpolated_quantiles(current, [0.25, 0.75])
+            n, (q1, q3) = index.quantiles([0.25, 0.75], lo, hi)
             if n == 0:
                 return {"rounds": rounds, "kept": 0, "lower_fence": None, "upper_fence": None, "max_kept": None}
             iqr = q3 - q1
             low_fence, high_fence = q1 - factor * iqr, q3 + factor * iqr
-            inside = current.where((F.col("v") >= F.lit(low_fence)) & (F.col("v") <= F.lit(high_fence)))
-            kept_stats = inside.agg(F.sum("n").alias("kept"), F.max("v").alias("max_kept")).first()
-            kept = kept_stats["kept"] or 0
+            new_lo = low_fence if lo is None else max(lo, low_fence)
+            new_hi = high_fence if hi is None else min(hi, high_fence)
+            kept, _, top = index.range_stats(new_lo, new_hi)
             if kept == n:
-                return {
-                    "rounds": rounds,
-                    "kept": n,
-                    "lower_fence": low_fence,
-                    "upper_fence": high_fence,
-                    "max_kept": kept_stats["max_kept"],
-                }
+                return {"rounds": rounds, "kept": n, "lower_fence": low_fence, "upper_fence": high_fence, "max_kept": top}
             rounds += 1
-            lo = low_fence if lo is None else max(lo, low_fence)
-            hi = high_fence if hi is None else min(hi, high_fence)
+            lo, hi = new_lo, new_hi
     finally:
-        counts.unpersist()
+        index.close()
 
 
 def iterative_iqr_trim(spark: SparkSession, data_dir: str) -> DataFrame:

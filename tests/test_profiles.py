@@ -98,3 +98,31 @@ def test_ntile_handles_fewer_rows_than_tiles_and_hot_keys(spark):
     hot = spark.range(1000).select(F.when(F.col("id") < 700, F.lit(5)).otherwise(F.col("id")).alias("x"))
     tiles = global_ntile(hot.repartition(7), [F.col("x")], 4).groupBy("ntile").count().collect()
     assert sorted(r["count"] for r in tiles) == [250, 250, 250, 250]
+
+
+def test_rank_index_across_many_buckets_matches_numpy(spark, monkeypatch):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from orderlake.operators import quantiles as Q
+
+    monkeypatch.setattr(Q, "VALUES_PER_BUCKET", 37)
+    rng = np.random.default_rng(3)
+    # Made-up amounts: many repeats, one very common value and a long tail.
+    values = np.concatenate([rng.integers(0, 500, 3000), np.full(2500, 42), rng.integers(10_000, 90_000, 40)])
+    df = spark.createDataFrame([(int(v),) for v in values], "x long").repartition(5)
+    counts = Q.value_counts(df, F.col("x").cast("decimal(18,2)"))
+    n, (q1, med, q3) = Q.interpolated_quantiles(counts, [0.25, 0.5, 0.75])
+    assert n == len(values)
+    expected = np.quantile(values, [0.25, 0.5, 0.75])
+    assert [float(q) for q in (q1, med, q3)] == pytest.approx(list(expected))
+    index = Q.RankIndex(counts)
+    try:
+        ordered = np.sort(values)
+        got = index.values_at([0, 1, 2999, len(values) - 1])
+        assert [int(Decimal(got[r])) for r in (0, 1, 2999, len(values) - 1)] == [
+            ordered[0], ordered[1], ordered[2999], ordered[-1]
+        ]
+    finally:
+        index.close()
