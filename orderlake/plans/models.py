@@ -47,7 +47,8 @@ def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 5, holdou
     hours one-hot.  Returns one row: training and held-out order counts,
     held-out area under the ROC curve, accuracy and the base rate.
     """
-    rows = order_features(read_table(spark, data_dir, "raw_orders"))
+    # Features are one row per order; kept while the model trains on them.
+    rows = order_features(read_table(spark, data_dir, "raw_orders")).persist()
     split = F.abs(F.xxhash64("order_id")) % 1000 < int(holdout * 1000)
     train, test = rows.where(~split), rows.where(split)
     rates, base = _store_rates(train)
@@ -60,21 +61,23 @@ def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 5, holdou
         VectorAssembler(inputCols=["store_rate", "amount"], outputCol="dense"),
         StandardScaler(inputCol="dense", outputCol="dense_scaled"),
         VectorAssembler(inputCols=["dense_scaled", "channel_vec", "hour_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(with_rate(train))
-    scored = model.transform(with_rate(test)).persist()
     try:
+        model = Pipeline(stages=stages).fit(with_rate(train))
+        scored = model.transform(with_rate(test)).persist()
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
         stats = scored.agg(
             F.count(F.lit(1)).alias("test_orders"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
             F.avg("label").alias("test_cancel_rate"),
         ).first()
-    finally:
+        train_orders = train.count()
         scored.unpersist()
+    finally:
+        rows.unpersist()
     return spark.range(1).select(
-        F.lit(train.count()).cast("bigint").alias("train_orders"),
+        F.lit(train_orders).cast("bigint").alias("train_orders"),
         F.lit(stats["test_orders"]).cast("bigint").alias("test_orders"),
         F.lit(float(auc)).alias("auc"),
         F.lit(stats["accuracy"]).cast("double").alias("accuracy"),
