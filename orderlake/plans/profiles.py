@@ -217,8 +217,15 @@ def approx_quartile_bounds(spark: SparkSession, data_dir: str, accuracy: int = 1
     """Approximate quartile cut points of order amount, one row per quantile."""
     probs = [0.25, 0.5, 0.75]
     amount = T.decimal_number("order_amount").cast("double")
-    cuts = _orders(spark, data_dir).agg(F.percentile_approx(amount, probs, accuracy).alias("v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("quantile"), F.col("v").alias("value"))
+    return quantile_bounds(_orders(spark, data_dir), amount, probs, accuracy)
+
+
+def quantile_bounds(df: DataFrame, value: Column, probs: list[float], accuracy: int = 10000) -> DataFrame:
+    """One row per probability: (quantile, value), the value NULL when the
+    column has no values at all."""
+    cuts = df.agg(F.percentile_approx(value, probs, accuracy).alias("v"))
+    values = F.coalesce(F.col("v"), F.array(*[F.lit(None).cast("double") for _ in probs]))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("quantile"), values.alias("value"))
     return cuts.select(F.explode(pairs).alias("q")).select(
         F.col("q.quantile").cast("double").alias("quantile"), F.col("q.value").cast("double").alias("value")
     )

@@ -126,3 +126,18 @@ def test_rank_index_across_many_buckets_matches_numpy(spark, monkeypatch):
         ]
     finally:
         index.close()
+
+
+def test_statistics_of_an_all_null_column(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.quantiles import exact_median
+    from orderlake.plans.profiles import describe_numbers, quantile_bounds
+
+    # Made-up amount texts, none of which is a plain number.
+    df = spark.createDataFrame([("n/a",), (None,), ("",), ("R$ 1,00",)], "order_amount string")
+    rows = quantile_bounds(df, F.lit(None).cast("double"), [0.25, 0.5, 0.75]).collect()
+    assert [(r["quantile"], r["value"]) for r in rows] == [(0.25, None), (0.5, None), (0.75, None)]
+    assert exact_median(df, F.col("order_amount").try_cast("double")) is None
+    d = describe_numbers(df, ["order_amount"]).first()
+    assert d["count"] == 0 and d["mean"] is None and d["stddev"] is None and d["max"] is None
