@@ -63,19 +63,23 @@ TYPED_ORDER_COLUMNS = {
 
 def type_orders(orders: DataFrame) -> DataFrame:
     """Typed order columns plus `failed_columns`: the listed columns whose
-    present (non-empty after trimming) text could not be typed."""
-    typed, failures = [], []
+    present (non-empty after trimming) text could not be typed.
+
+    Values are parsed in one projection and checked in the next, so every
+    column is parsed once per row.
+    """
+    typed, present, checks = [], [], []
     for name, (parse, dtype) in TYPED_ORDER_COLUMNS.items():
         text = F.trim(F.col(name))
-        present = text.isNotNull() & (text != F.lit(""))
-        if parse is None:
-            value = F.when(present, F.upper(text))
-        else:
-            value = F.when(present, parse(text))
-            failures.append(F.when(present & value.isNull(), F.lit(name)))
+        has_text = text.isNotNull() & (text != F.lit(""))
+        value = F.when(has_text, F.upper(text) if parse is None else parse(text))
         typed.append(value.cast(dtype).alias(name))
-    failed = F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("failed_columns")
-    return orders.select(*typed, failed, F.struct(*[F.col(c) for c in orders.columns]).alias("raw"))
+        if parse is not None:
+            present.append(has_text.alias(f"__has_{name}"))
+            checks.append(F.when(F.col(f"__has_{name}") & F.col(name).isNull(), F.lit(name)))
+    parsed = orders.select(*typed, *present, F.struct(*[F.col(c) for c in orders.columns]).alias("raw"))
+    failed = F.array_compact(F.array(*checks)).alias("failed_columns")
+    return parsed.select(*TYPED_ORDER_COLUMNS, failed, "raw")
 
 
 def conform_orders(orders: DataFrame, typed_table: str, quarantine_table: str) -> DataFrame:
