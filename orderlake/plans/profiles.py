@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
@@ -249,17 +249,19 @@ def approx_heavy_stores(spark: SparkSession, data_dir: str, share: float = 0.05,
     support = share - slack
     candidates = orders.stat.freqItems(["store_id"], support).first()[0]
     candidates = [c for c in candidates if c is not None]
-    # One pass counts every candidate and, in the NULL group, all other rows,
-    # so the total comes from the same aggregate.
+    # One pass counts every candidate and, in one more group, all other rows;
+    # the result has at most one row per candidate plus one.
     group = F.when(F.col("store_id").isin(candidates), F.col("store_id"))
-    counted = orders.groupBy(group.alias("store_id"), F.col("store_id").isin(candidates).alias("candidate")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    total = F.sum("rows").over(Window.partitionBy())
-    shares = counted.select("store_id", "candidate", (F.col("rows") / total).alias("share"))
-    return shares.where(F.coalesce(F.col("candidate"), F.lit(False)) & (F.col("share") >= F.lit(share))).select(
-        "store_id", "share"
+    counted = (
+        orders.groupBy(F.col("store_id").isin(candidates).alias("candidate"), group.alias("store_id"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .collect()
     )
+    total = sum(r["rows"] for r in counted)
+    heavy = [
+        (r["store_id"], r["rows"] / total) for r in counted if r["candidate"] and r["rows"] / total >= share
+    ]
+    return spark.createDataFrame(heavy, "store_id string, share double")
 
 
 def ntile_amount(spark: SparkSession, data_dir: str, tiles: int = 4) -> DataFrame:
