@@ -1,7 +1,7 @@
 """Validation jobs: conflicting store records, orders without a known store,
 payment or delivery, and cancellation rates.
 
-Reference checks are anti-joins on integer ids.  Both sides are reduced to
+Referential checks are anti-joins on integer ids.  Both sides are reduced to
 distinct ids first, so the shuffle carries one row per id rather than one
 per order line, and a store that holds a large share of all orders is
 already collapsed before the join.
