@@ -20,16 +20,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     catalog's warehouse folder, which is shared storage by construction, and
     registered with the SparkContext so `DataFrame.checkpoint()` can use it.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if sc is not None:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
+    return configured.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
