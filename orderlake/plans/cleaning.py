@@ -145,9 +145,7 @@ SELECT DISTINCT * FROM (
 
 
 def _stores_conform_sql() -> str:
-    from orderlake.plans.selections import _duck_currency
-
-    return STORES_CONFORM_SQL.replace("__PRICE__", _duck_currency("store_plan_price"))
+    return STORES_CONFORM_SQL.replace("__PRICE__", duck.currency("store_plan_price"))
 
 
 STORES_CONFORM_SQL = _stores_conform_sql()

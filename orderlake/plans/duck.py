@@ -47,6 +47,21 @@ def moment(col: str) -> str:
     )
 
 
+def currency(col: str) -> str:
+    """Brazilian currency text or plain decimal text, rounded half up to cents."""
+    t = f"trim({col})"
+    pattern = "(-?)R\\$ *([0-9]{1,3}(\\.[0-9]{3})+|[0-9]+)(,[0-9]+)?"
+    as_text = (
+        f"regexp_extract({t}, '{pattern}', 1) || replace(regexp_extract({t}, '{pattern}', 2), '.', '') "
+        f"|| replace(regexp_extract({t}, '{pattern}', 4), ',', '.')"
+    )
+    return (
+        f"CAST(round(CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({as_text} AS DECIMAL(38,10)) "
+        f"WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DECIMAL(38,10)) END, 2) "
+        "AS DECIMAL(18,2))"
+    )
+
+
 def canceled_first(alias: str = "o") -> str:
     """Window ordering that picks one row per order id: a cancellation first,
     then the least row comparing every column as text, NULL lowest."""

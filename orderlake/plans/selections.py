@@ -327,20 +327,6 @@ def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.select("store_id", "store_plan_price", T.currency("store_plan_price").alias("plan_price"))
 
 
-def _duck_currency(col: str) -> str:
-    t = f"trim({col})"
-    pattern = "(-?)R\\$ *([0-9]{1,3}(\\.[0-9]{3})+|[0-9]+)(,[0-9]+)?"
-    as_text = (
-        f"regexp_extract({t}, '{pattern}', 1) || replace(regexp_extract({t}, '{pattern}', 2), '.', '') "
-        f"|| replace(regexp_extract({t}, '{pattern}', 4), ',', '.')"
-    )
-    return (
-        f"CAST(round(CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({as_text} AS DECIMAL(38,10)) "
-        f"WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DECIMAL(38,10)) END, 2) "
-        "AS DECIMAL(18,2))"
-    )
-
-
 NORMALIZE_CURRENCY_SQL = (
-    f"SELECT store_id, store_plan_price, {_duck_currency('store_plan_price')} AS plan_price FROM raw_stores"
+    f"SELECT store_id, store_plan_price, {duck.currency('store_plan_price')} AS plan_price FROM raw_stores"
 )
