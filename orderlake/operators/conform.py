@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
+from orderlake.operators.outliers import keep_up_to
 
 REVENUE_CAP = 10000
 
@@ -28,7 +29,7 @@ def revenue_orders(orders: DataFrame, cap: float = REVENUE_CAP) -> DataFrame:
         T.decimal_number("order_amount").alias("order_amount"),
         T.order_date("order_moment_created").alias("order_date"),
     )
-    kept = typed.where((F.col("order_amount") < F.lit(cap)) & F.col("order_date").isNotNull())
+    kept = keep_up_to(typed, F.col("order_amount"), cap, inclusive=False).where(F.col("order_date").isNotNull())
     return kept.distinct()
 
 

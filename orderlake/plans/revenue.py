@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
 from orderlake.operators.conform import REVENUE_CAP, revenue_orders, store_names
+from orderlake.operators.outliers import keep_up_to
 from orderlake.plans import duck
 from orderlake.sources.catalog import write_table
 from orderlake.sources.files import read_table
@@ -76,7 +77,7 @@ def daily_name_revenue(orders: DataFrame, stores: DataFrame, cap: float = REVENU
     """
     amount = T.decimal_number("order_amount")
     daily = (
-        orders.where(F.col("order_moment_created").isNotNull() & (amount <= F.lit(cap)))
+        keep_up_to(orders.where(F.col("order_moment_created").isNotNull()), amount, cap, inclusive=True)
         .groupBy(T.order_date("order_moment_created").alias("order_moment_date"), F.col("store_id"))
         .agg(F.sum(amount).alias("total"))
     )
