@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import text as T
 from orderlake.operators.dedup import keep_one_order
 from orderlake.plans import duck
+from orderlake.plans.relations import distinct_deliveries
 from orderlake.sources.files import read_table
 
 
@@ -91,7 +92,7 @@ def order_distances(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     one = keep_one_order(orders).select(
         T.whole_number("order_id").alias("order_id"), T.decimal_number("order_delivery_cost").cast("double").alias("cost")
     ).where(F.col("order_id").isNotNull())
-    dist = deliveries.distinct().groupBy(F.col("delivery_order_id").alias("order_id")).agg(
+    dist = distinct_deliveries(deliveries).groupBy(F.col("delivery_order_id").alias("order_id")).agg(
         (F.sum("delivery_distance_meters") / F.lit(1000.0)).alias("distance_km")
     )
     return one.join(dist, "order_id").where(F.col("distance_km").isNotNull())

@@ -130,12 +130,19 @@ GROUP BY 1, 2
 """
 
 
+def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery once.  Rows sharing a delivery_id are copies, so keeping
+    one row per id equals keeping distinct rows, and costs a hash
+    aggregation on one key instead of on every column."""
+    return deliveries.dropDuplicates(["delivery_id"])
+
+
 def driver_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, completed deliveries and distance per driver."""
-    deliveries = read_table(spark, data_dir, "deliveries").distinct()
+    deliveries = distinct_deliveries(read_table(spark, data_dir, "deliveries"))
     per_driver = deliveries.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
-        F.count_distinct("delivery_id").alias("deliveries"),
-        F.count_distinct(F.when(F.col("delivery_status") == "DELIVERED", F.col("delivery_id"))).alias("delivered"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("delivery_status") == "DELIVERED").alias("delivered"),
         F.sum("delivery_distance_meters").alias("distance"),
     )
     drivers = read_table(spark, data_dir, "drivers")
@@ -208,8 +215,8 @@ WHERE o.order_id IS NOT NULL
 
 def deliveries_per_order(deliveries: DataFrame) -> DataFrame:
     """Per order id: distinct deliveries and the sum of their distances."""
-    return deliveries.distinct().groupBy(F.col("delivery_order_id").alias("order_id")).agg(
-        F.count_distinct("delivery_id").alias("deliveries"),
+    return distinct_deliveries(deliveries).groupBy(F.col("delivery_order_id").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
         F.sum("delivery_distance_meters").alias("distance_meters"),
     )
 
