@@ -10,7 +10,6 @@ no cost is present at all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
 from orderlake.operators.impute import fill, round_half_up, statistic

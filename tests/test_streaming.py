@@ -3,7 +3,6 @@ restart in between."""
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from orderlake.schema import RAW_ORDER_COLUMNS, RAW_ORDERS_SCHEMA
 from orderlake.sources.csv import write_csv
