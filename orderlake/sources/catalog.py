@@ -178,3 +178,77 @@ def merge_by_key(updates: DataFrame, name: str, keys: str | Sequence[str]) -> Da
         cond = eq if cond is None else cond & eq
     kept = current.join(incoming, cond, "left_anti")
     return replace_contents(kept.unionByName(updates.select(*current.columns)), name)
+
+
+BUCKET_COLUMN = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    """Hash bucket of a key, 0 to buckets-1; NULL keys hash like any value."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
+
+
+def create_keyed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Create or replace a table partitioned by a hash bucket of `keys`, so
+    later merges rewrite only the buckets their keys fall in."""
+    spark = df.sparkSession
+    if "." in name:
+        create_layer(spark, name.split(".")[0])
+    drop_table(spark, name)
+    (
+        df.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
+        .write.format(DEFAULT_FORMAT)
+        .partitionBy(BUCKET_COLUMN)
+        .option("path", _version_path(spark, name))
+        .saveAsTable(name)
+    )
+    props = f"'orderlake.keys' = '{','.join(keys)}', 'orderlake.buckets' = '{buckets}'"
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({props})")
+    return spark.table(name).drop(BUCKET_COLUMN)
+
+
+def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
+    """Upsert into a table made by `create_keyed_table`, rewriting only the
+    buckets that the updates' keys fall in.
+
+    `updates` holds at most one row per key; its rows replace the table's
+    rows with equal keys (NULL matching NULL) and new keys are inserted.
+    The touched buckets are written to a new version folder first and then
+    switched one by one, each in one catalog operation.  A run that stops
+    part-way leaves every bucket either old or merged, and running the same
+    merge again completes it: the result does not depend on how often it
+    ran.
+    """
+    spark = updates.sparkSession
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    keys = props["orderlake.keys"].split(",")
+    buckets = int(props["orderlake.buckets"])
+    incoming = updates.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)).persist()
+    try:
+        touched = sorted(r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect())
+        if not touched:
+            return spark.table(name).drop(BUCKET_COLUMN)
+        current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
+        incoming_keys = incoming.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)]).distinct()
+        cond = None
+        for i, k in enumerate(keys):
+            eq = current[f"`{k}`"].eqNullSafe(incoming_keys[f"__k{i}"])
+            cond = eq if cond is None else cond & eq
+        merged = current.join(incoming_keys, cond, "left_anti").unionByName(incoming.select(*current.columns))
+        version = _version_path(spark, name)
+        merged.write.format(DEFAULT_FORMAT).partitionBy(BUCKET_COLUMN).save(version)
+    finally:
+        incoming.unpersist()
+    present = {
+        int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()
+    }
+    for b in touched:
+        location = f"{version}/{BUCKET_COLUMN}={b}"
+        spec = f"PARTITION ({BUCKET_COLUMN} = {b})"
+        if b in present:
+            spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD {spec} LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).drop(BUCKET_COLUMN)

@@ -48,3 +48,36 @@ def test_write_table_may_read_its_own_table(spark):
     assert sorted(map(tuple, merged.collect())) == [(1, "A"), (2, "z"), (3, "c")]
     again = merge_by_key(spark.createDataFrame([(2, "z"), (3, "c")], "k int, v string"), "bronze.kv", "k")
     assert sorted(map(tuple, again.collect())) == [(1, "A"), (2, "z"), (3, "c")]
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark):
+    from orderlake.sources.catalog import BUCKET_COLUMN, create_keyed_table, merge_into_buckets
+
+    rows = [(str(i), f"v{i}") for i in range(40)] + [(None, "none")]
+    create_keyed_table(spark.createDataFrame(rows, "k string, v string"), "silver.keyed_kv", ["k"], buckets=8)
+
+    def locations():
+        parts = spark.sql("SHOW PARTITIONS silver.keyed_kv").collect()
+        return {
+            p[0]: spark.sql(f"DESCRIBE FORMATTED silver.keyed_kv PARTITION ({p[0]})")
+            .where("col_name = 'Location'").first()[1]
+            for p in parts
+        }
+
+    before = locations()
+    # Made-up changes: one existing key, the NULL key and a new key.
+    changes = spark.createDataFrame([("3", "new3"), (None, "new-none"), ("99", "v99")], "k string, v string")
+    merged = merge_into_buckets(changes, "silver.keyed_kv")
+    expected = {r[0]: r[1] for r in rows}
+    expected.update({"3": "new3", None: "new-none", "99": "v99"})
+    assert {r["k"]: r["v"] for r in merged.collect()} == expected and merged.count() == len(expected)
+    touched = {
+        r[0] for r in changes.selectExpr(f"pmod(xxhash64(k), 8) AS b").collect()
+    }
+    after = locations()
+    for part, loc in before.items():
+        b = int(part.split("=")[1])
+        assert (after[part] != loc) == (b in touched)
+    again = merge_into_buckets(changes, "silver.keyed_kv")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
+    assert BUCKET_COLUMN not in merged.columns
