@@ -181,7 +181,10 @@ def merge_by_key(updates: DataFrame, name: str, keys: str | Sequence[str]) -> Da
 
 
 BUCKET_COLUMN = "key_bucket"
-DEFAULT_BUCKETS = 64
+# Buckets per keyed table.  Size it so one bucket holds a few GB at the
+# table's production size (thousands of buckets for tens of TB); a merge
+# rewrites whole buckets.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -198,6 +201,7 @@ def create_keyed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: i
     drop_table(spark, name)
     (
         df.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
+        .hint("rebalance", BUCKET_COLUMN)
         .write.format(DEFAULT_FORMAT)
         .partitionBy(BUCKET_COLUMN)
         .option("path", _version_path(spark, name))
@@ -237,7 +241,9 @@ def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
             cond = eq if cond is None else cond & eq
         merged = current.join(incoming_keys, cond, "left_anti").unionByName(incoming.select(*current.columns))
         version = _version_path(spark, name)
-        merged.write.format(DEFAULT_FORMAT).partitionBy(BUCKET_COLUMN).save(version)
+        # Rebalancing by bucket keeps files per bucket few; adaptive execution
+        # splits a large bucket over several tasks and merges small ones.
+        merged.hint("rebalance", BUCKET_COLUMN).write.format(DEFAULT_FORMAT).partitionBy(BUCKET_COLUMN).save(version)
     finally:
         incoming.unpersist()
     present = {
