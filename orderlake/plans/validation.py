@@ -25,11 +25,16 @@ def store_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.trim("store_name").alias("name"),
         T.whole_number("hub_id").alias("hub_id"),
     )
-    per_store = stores.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
-        F.count_distinct(F.struct("name", "hub_id")).alias("pairs"),
+    # Distinct (store, name, hub) triples first, combined map-side; the
+    # distinct counts then run over those few rows instead of every record.
+    triples = stores.where(F.col("store_id").isNotNull()).groupBy("store_id", "name", "hub_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    per_store = triples.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
         F.count_distinct("name").alias("names"),
         F.count_distinct("hub_id").alias("hubs"),
-        F.count(F.lit(1)).alias("store_rows"),
+        F.sum("rows").cast("bigint").alias("store_rows"),
     )
     return per_store.where(F.col("pairs") > 1).select("store_id", "names", "hubs", "store_rows")
 

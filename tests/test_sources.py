@@ -81,3 +81,12 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     again = merge_into_buckets(changes, "silver.keyed_kv")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
     assert BUCKET_COLUMN not in merged.columns
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from orderlake.__main__ import main
+
+    out = tmp_path / "describe"
+    main(["plans.profiles.describe_orders", sf001, "--out", str(out)])
+    rows = spark.read.parquet(str(out)).collect()
+    assert sorted(r["column_name"] for r in rows) == ["order_amount", "order_delivery_cost", "order_delivery_fee"]
