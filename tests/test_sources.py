@@ -90,3 +90,55 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     main(["plans.profiles.describe_orders", sf001, "--out", str(out)])
     rows = spark.read.parquet(str(out)).collect()
     assert sorted(r["column_name"] for r in rows) == ["order_amount", "order_delivery_cost", "order_delivery_fee"]
+
+
+def test_ingest_exports_lands_text_and_reruns(spark, tmp_path):
+    from orderlake.plans.layers import ingest_exports
+    from orderlake.sources.csv import write_csv
+
+    # Made-up export rows with padding, a comma inside a value and a NULL.
+    rows = [(" 0123 ", "PIZZA, NOBRE", None), ("5", "MERCADO", "R$ 1.234,56")]
+    df = spark.createDataFrame(rows, "store_id string, store_name string, store_plan_price string")
+    write_csv(df, str(tmp_path / "stores"))
+    for _ in range(2):
+        report = ingest_exports(spark, {"stores_export": str(tmp_path / "stores")}, "bronze_t").collect()
+    assert [(r["table_name"], r["row_count"], r["column_count"]) for r in report] == [("stores_export", 2, 3)]
+    landed = spark.table("bronze_t.stores_export")
+    assert all(f.dataType.simpleString() == "string" for f in landed.schema.fields)
+    assert sorted(map(tuple, landed.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_widen_and_drop(spark):
+    from orderlake.plans.layers import drop_and_list, widen_and_append
+    from orderlake.sources.catalog import write_table
+
+    write_table(spark.createDataFrame([(1, "a")], "id long, name string"), "silver_t.narrow")
+    write_table(spark.createDataFrame([(9, "z")], "id long, name string"), "silver_t.other")
+    wide = widen_and_append(spark.createDataFrame([(2, "b", "x")], "id long, name string, kind string"), "silver_t.narrow")
+    assert wide.columns == ["id", "name", "kind"]
+    assert sorted(map(tuple, wide.collect()), key=str) == [(1, "a", None), (2, "b", "x")]
+    left = sorted(r[0] for r in drop_and_list(spark, "silver_t", "narrow").collect())
+    assert left == ["other"]
+
+
+def test_jdbc_landing_reads_each_row_once(spark):
+    import uuid
+
+    from orderlake.plans.layers import land_jdbc_table
+    from orderlake.sources.jdbc import Credentials, column_bounds
+
+    # Made-up payments in an in-memory database only this process sees, and a made-up login.
+    login = Credentials("tester", "made-up")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i, float(i) / 2, "PAID" if i % 3 else "AWAITING") for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "payment_id long, payment_amount double, payment_status string")
+    (
+        df.write.format("jdbc").option("url", url).option("dbtable", "pay").option("driver", "org.apache.derby.jdbc.EmbeddedDriver")
+        .option("user", login.user).option("password", login.password)
+        .option("createTableColumnTypes", "payment_status VARCHAR(16)").save()
+    )
+    lo, hi = column_bounds(spark, url, "pay", '"payment_id"', login, "derby")
+    assert (lo, hi) == (1, 100)
+    # Bounds narrower than the data still read every row exactly once.
+    landed = land_jdbc_table(spark, url, "pay", login, "payment_id", 20, 60, 4, "bronze_t.pay", "derby")
+    assert sorted(map(tuple, landed.collect())) == rows
