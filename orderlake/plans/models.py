@@ -50,8 +50,7 @@ def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 5, holdou
     """
     # Features are one row per order; kept while the model trains on them.
     rows = order_features(read_table(spark, data_dir, "raw_orders")).persist()
-    split = F.abs(F.xxhash64("order_id")) % 1000 < int(holdout * 1000)
-    train, test = rows.where(~split), rows.where(split)
+    train, test = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
     rates, base = _store_rates(train)
 
     def with_rate(df: DataFrame) -> DataFrame:
