@@ -77,3 +77,23 @@ def test_daily_revenue_stream(spark, tmp_path):
         jobs.run(jobs.daily_store_revenue(spark, f"{inbox}/*", stores, "silver.stream_test_daily", str(tmp_path / "ck")))
     got = sorted((r[0].isoformat(), r[1], r[2], r[3]) for r in spark.table("silver.stream_test_daily").collect())
     assert got == [("2022-03-05", 7, "A", 15.5), ("2022-03-05", 7, "B", 15.5)]
+
+
+def test_landing_resumes_after_a_stop_part_way(spark, tmp_path):
+    import time
+
+    inbox, ck = str(tmp_path / "inbox"), str(tmp_path / "ck")
+    for i, rows in enumerate((FIRST, SECOND, FIRST)):
+        _arrive(spark, inbox, f"f{i}", rows)
+    query = jobs.land_orders(
+        spark, f"{inbox}/*", "bronze.stream_stop_orders", ck, once=False, max_files_per_trigger=1, interval="2 seconds"
+    )
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    landed_first = spark.table("bronze.stream_stop_orders").count()
+    assert 0 < landed_first < 9
+    jobs.run(jobs.land_orders(spark, f"{inbox}/*", "bronze.stream_stop_orders", ck))
+    got = Counter(r["order_id"] for r in spark.table("bronze.stream_stop_orders").collect())
+    assert got == Counter({"1": 5, "2": 2, "3": 1, "4": 1})
