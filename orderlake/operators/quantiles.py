@@ -162,6 +162,21 @@ def _tile(position: Column, total: int, tiles: int) -> Column:
     return F.when(position <= big, F.floor((position - 1) / F.lit(q + 1)) + 1).otherwise(small).cast("int")
 
 
+def _range_partitions(df: DataFrame) -> int:
+    """Range partitions for ordering `df`: as many as its input splits, so a
+    partition holds about one split's rows, and at least the session's
+    shuffle partition count."""
+    try:
+        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        floor = 200
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access
+        splits = 0
+    return max(floor, splits, 1)
+
+
 def global_ntile(df: DataFrame, order: list[Column], tiles: int, partitions: int | None = None, seed: int = 7) -> DataFrame:
     """Append `ntile`: rows sorted by `order` split into `tiles` equal-count tiles.
 
@@ -171,7 +186,7 @@ def global_ntile(df: DataFrame, order: list[Column], tiles: int, partitions: int
     spark = df.sparkSession
     checkpoint_root(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _range_partitions(df)
     salted = df.withColumn("__salt", F.rand(seed))
     keys = order + [F.col("__salt")]
     positioned = (
