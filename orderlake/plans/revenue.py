@@ -18,6 +18,7 @@ from orderlake.functions import text as T
 from orderlake.operators.conform import REVENUE_CAP, revenue_orders, store_names
 from orderlake.operators.outliers import keep_up_to
 from orderlake.plans import duck
+from orderlake.sources import catalog
 from orderlake.sources.catalog import write_table
 from orderlake.sources.files import read_table
 
@@ -124,24 +125,9 @@ def monthly_revenue(orders: DataFrame, stores: DataFrame, cap: float = REVENUE_C
 
 
 def publish_by_month(result: DataFrame, name: str) -> DataFrame:
-    """Write a month-partitioned table, replacing only the months present.
-
-    With dynamic partition overwrite, partitions absent from `result` keep
-    their earlier content, so re-publishing one month leaves the others.
-    """
-    spark = result.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    if not spark.catalog.tableExists(name):
-        result.limit(0).write.format("parquet").partitionBy("month").saveAsTable(name)
-    target_cols = spark.table(name).columns
-    (
-        result.select(*target_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name)
-    )
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """Write a month-partitioned table, replacing only the months present;
+    other months keep their earlier content."""
+    return catalog.replace_partitions(result, name, "month")
 
 
 def monthly_store_revenue(

@@ -246,15 +246,54 @@ def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
         merged.hint("rebalance", BUCKET_COLUMN).write.format(DEFAULT_FORMAT).partitionBy(BUCKET_COLUMN).save(version)
     finally:
         incoming.unpersist()
-    present = {
-        int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()
-    }
-    for b in touched:
-        location = f"{version}/{BUCKET_COLUMN}={b}"
-        spec = f"PARTITION ({BUCKET_COLUMN} = {b})"
-        if b in present:
+    switch_partitions(spark, name, BUCKET_COLUMN, touched, version)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).drop(BUCKET_COLUMN)
+
+
+def _partition_literal(value) -> str:
+    return str(value) if isinstance(value, int) else f"'{value}'"
+
+
+def switch_partitions(spark: SparkSession, name: str, column: str, values, version: str) -> None:
+    """Point each listed partition of `name` at its folder under `version`
+    (written partitioned by `column`), adding partitions that are new.  Each
+    switch is one catalog operation."""
+    present = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    for value in values:
+        location = f"{version}/{column}={value}"
+        spec = f"PARTITION ({column} = {_partition_literal(value)})"
+        if str(value) in present:
             spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{location}'")
         else:
             spark.sql(f"ALTER TABLE {_quote(name)} ADD {spec} LOCATION '{location}'")
     spark.catalog.refreshTable(name)
-    return spark.table(name).drop(BUCKET_COLUMN)
+
+
+def replace_partitions(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Publish `df` into a table partitioned by `column`, replacing only the
+    partitions whose values occur in `df`; other partitions keep their rows.
+
+    The new partitions are written to a version folder first and then
+    switched one by one, so each partition is either old or new, never
+    half-written.  The table is created on first use.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        create_layer(spark, name.split(".")[0])
+    if not spark.catalog.tableExists(name):
+        (
+            df.hint("rebalance", column).write.format(DEFAULT_FORMAT).partitionBy(column)
+            .option("path", _version_path(spark, name)).saveAsTable(name)
+        )
+        return spark.table(name)
+    columns = spark.table(name).columns
+    rows = df.select(*columns).persist()
+    try:
+        values = sorted(r[0] for r in rows.select(column).distinct().collect())
+        version = _version_path(spark, name)
+        rows.hint("rebalance", column).write.format(DEFAULT_FORMAT).partitionBy(column).save(version)
+    finally:
+        rows.unpersist()
+    switch_partitions(spark, name, column, values, version)
+    return spark.table(name)
