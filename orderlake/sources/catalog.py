@@ -51,7 +51,11 @@ def write_table(
         create_layer(spark, name.split(".")[0])
     if spark.catalog.tableExists(name):
         current = spark.table(name)
-        if current.schema == df.schema and not partition_by:
+        # Tables read back with every column nullable; compare names and types.
+        same_columns = [(f.name, f.dataType) for f in current.schema.fields] == [
+            (f.name, f.dataType) for f in df.schema.fields
+        ]
+        if same_columns and not partition_by:
             return replace_contents(df, name, fmt)
         drop_table(spark, name)
     writer = df.write.format(fmt).mode("overwrite").option("path", _version_path(spark, name))
