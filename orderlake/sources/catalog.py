@@ -38,11 +38,12 @@ def write_table(
     fmt: str = DEFAULT_FORMAT,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Create or replace a table with the rows of `df`; `df` may read it.
+    """Create or replace a managed table with the rows of `df`; `df` may
+    read the table itself.
 
-    Every version is written to its own folder.  An existing table with the
-    same columns is switched to the new folder in one catalog operation once
-    the write has committed, so readers never see a half-written table and a
+    An existing table with the same columns gets its new rows in a fresh
+    version folder and is switched to it in one catalog operation once the
+    write has committed, so readers never see a half-written table and a
     failed write leaves the old rows in place.  A table whose columns change
     is re-created.  Returns the table as stored, read back from the catalog.
     """
@@ -58,13 +59,25 @@ def write_table(
         if same_columns and not partition_by:
             return replace_contents(df, name, fmt)
         drop_table(spark, name)
-    writer = df.write.format(fmt).mode("overwrite").option("path", _version_path(spark, name))
+    writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    _save_managed(writer, spark, name)
     return spark.table(name)
 
 
+def _save_managed(writer, spark: SparkSession, name: str) -> None:
+    """Save as a managed table in the layer's folder.  If an earlier
+    version still occupies that folder (versions are never deleted), the
+    table is placed in a fresh version folder instead."""
+    try:
+        writer.saveAsTable(name)
+    except Exception as exc:
+        if "LOCATION_ALREADY_EXISTS" not in str(exc):
+            raise
+        writer.option("path", _version_path(spark, name)).saveAsTable(name)
+
+
 def append_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Append rows to a managed table, keeping duplicates; creates it if missing.
 
@@ -286,10 +299,8 @@ def replace_partitions(df: DataFrame, name: str, column: str) -> DataFrame:
     if "." in name:
         create_layer(spark, name.split(".")[0])
     if not spark.catalog.tableExists(name):
-        (
-            df.hint("rebalance", column).write.format(DEFAULT_FORMAT).partitionBy(column)
-            .option("path", _version_path(spark, name)).saveAsTable(name)
-        )
+        writer = df.hint("rebalance", column).write.format(DEFAULT_FORMAT).partitionBy(column)
+        _save_managed(writer, spark, name)
         return spark.table(name)
     columns = spark.table(name).columns
     rows = df.select(*columns).persist()
