@@ -17,11 +17,13 @@ import importlib
 
 
 def resolve(name: str):
+    """The job function at `orderlake.<module path>.<function>`."""
     module, _, function = name.rpartition(".")
     return getattr(importlib.import_module(f"orderlake.{module}"), function)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m orderlake", description="Run one orderlake job.")
     parser.add_argument("job", help="module path of the job, e.g. plans.revenue.daily_revenue_by_store")
     parser.add_argument("data_dir", help="folder holding the landed tables as <name>.parquet")

@@ -18,6 +18,7 @@ CENT = Decimal("0.01")
 
 
 def round_half_up(value: Decimal | None, unit: Decimal = CENT) -> Decimal | None:
+    """Round an exact decimal half up to `unit` (cents by default)."""
     return None if value is None else Decimal(value).quantize(unit, rounding=ROUND_HALF_UP)
 
 

@@ -134,6 +134,7 @@ class RankIndex:
         return n, out
 
     def close(self) -> None:
+        """Release the kept index."""
         self.index.unpersist()
 
 
