@@ -30,7 +30,7 @@ def order_features(orders: DataFrame) -> DataFrame:
     ).where(F.col("order_id").isNotNull())
 
 
-def _store_rates(train: DataFrame, prior_weight: float = 20.0) -> tuple[DataFrame, float]:
+def store_cancel_rates(train: DataFrame, prior_weight: float = 20.0) -> tuple[DataFrame, float]:
     """Smoothed cancellation rate per store, learned on the training rows."""
     base = train.agg(F.avg("label")).first()[0] or 0.0
     rates = train.groupBy("store_id").agg(
@@ -39,19 +39,23 @@ def _store_rates(train: DataFrame, prior_weight: float = 20.0) -> tuple[DataFram
     return rates, base
 
 
-def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.25) -> DataFrame:
+def cancellation_model(
+    spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.25, model_dir: str | None = None
+) -> DataFrame:
     """Train a logistic model predicting cancellation from store, channel,
     hour and amount; report its quality on held-out orders.
 
     Stores enter through a smoothed cancellation rate learned on the
     training split (a store id per column would not scale), channels and
     hours one-hot.  Returns one row: training and held-out order counts,
-    held-out area under the ROC curve, accuracy and the base rate.
+    held-out area under the ROC curve, accuracy and the base rate.  With
+    `model_dir`, the fitted pipeline is saved there for later scoring (its
+    store rates are needed alongside; `store_cancel_rates` rebuilds them).
     """
     # Features are one row per order; kept while the model trains on them.
     rows = order_features(read_table(spark, data_dir, "raw_orders")).persist()
     train, test = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
-    rates, base = _store_rates(train)
+    rates, base = store_cancel_rates(train)
 
     def with_rate(df: DataFrame) -> DataFrame:
         return df.join(rates, "store_id", "left").withColumn("store_rate", F.coalesce("store_rate", F.lit(base)))
@@ -65,6 +69,8 @@ def cancellation_model(spark: SparkSession, data_dir: str, seed: int = 5, holdou
     ]
     try:
         model = Pipeline(stages=stages).fit(with_rate(train))
+        if model_dir:
+            model.write().overwrite().save(model_dir)
         scored = model.transform(with_rate(test)).persist()
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
         stats = scored.agg(

@@ -62,3 +62,11 @@ def test_cancellation_model_beats_chance_on_held_out_orders(spark, data_root):
     assert row["train_orders"] > 0 and row["test_orders"] > 0
     assert 0.0 <= row["auc"] <= 1.0
     assert row["accuracy"] >= 1 - row["test_cancel_rate"] - 0.01
+
+
+def test_cancellation_model_can_be_saved_and_reloaded(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    M.cancellation_model(spark, sf001, model_dir=str(tmp_path / "model")).collect()
+    model = PipelineModel.load(str(tmp_path / "model"))
+    assert len(model.stages) == 5
