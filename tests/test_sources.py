@@ -142,3 +142,15 @@ def test_jdbc_landing_reads_each_row_once(spark):
     # Bounds narrower than the data still read every row exactly once.
     landed = land_jdbc_table(spark, url, "pay", login, "payment_id", 20, 60, 4, "bronze_t.pay", "derby")
     assert sorted(map(tuple, landed.collect())) == rows
+
+
+def test_bucketed_merge_adds_missing_buckets(spark):
+    from orderlake.sources.catalog import create_keyed_table, merge_into_buckets
+
+    # Made-up rows: one key to start, so most buckets have no partition yet.
+    create_keyed_table(spark.createDataFrame([("a", 1)], "k string, v int"), "silver.keyed_sparse", ["k"], buckets=16)
+    assert spark.sql("SHOW PARTITIONS silver.keyed_sparse").count() == 1
+    changes = spark.createDataFrame([(str(i), i) for i in range(30)], "k string, v int")
+    merged = merge_into_buckets(changes, "silver.keyed_sparse")
+    assert sorted(map(tuple, merged.collect())) == sorted([("a", 1)] + [(str(i), i) for i in range(30)])
+    assert spark.sql("SHOW PARTITIONS silver.keyed_sparse").count() > 1
