@@ -128,3 +128,33 @@ SELECT payment_method, payment_status, count(*) AS payments, sum(payment_amount)
        sum(payment_amount) / (SELECT sum(payment_amount) FROM payments) AS amount_share
 FROM payments GROUP BY 1, 2
 """
+
+
+def hub_delivery_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per hub and month of creation: the median and 90th percentile of
+    minutes from creation to delivery, approximate within a rank error of
+    1/accuracy of the group's orders.
+
+    The percentile sketch merges partial results per task, so a hub holding
+    a large share of all orders is never gathered into one task.  Orders are
+    one row per order id (a cancellation wins) with both moments readable;
+    an order counts for every hub its store is paired with.
+    """
+    orders = keep_one_order(read_table(spark, data_dir, "raw_orders")).select(
+        T.whole_number("store_id").alias("store_id"),
+        T.moment("order_moment_created").alias("created"),
+        T.moment("order_moment_delivered").alias("delivered"),
+    )
+    minutes = ((F.unix_seconds("delivered") - F.unix_seconds("created")) / F.lit(60.0)).alias("minutes")
+    timed = orders.where(
+        F.col("store_id").isNotNull() & F.col("created").isNotNull() & F.col("delivered").isNotNull()
+    ).select("store_id", F.trunc(F.to_date("created"), "month").alias("month"), minutes)
+    per_hub = timed.join(store_hubs(read_table(spark, data_dir, "raw_stores")), "store_id").groupBy("hub_id", "month").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.percentile_approx("minutes", [0.5, 0.9], accuracy).alias("p"),
+    )
+    hubs = read_table(spark, data_dir, "hubs").select("hub_id", "hub_name")
+    return per_hub.join(hubs, "hub_id").select(
+        "hub_id", "hub_name", "month", "delivered_orders",
+        F.col("p")[0].alias("median_minutes"), F.col("p")[1].alias("p90_minutes"),
+    )
