@@ -231,12 +231,13 @@ def quantile_bounds(df: DataFrame, value: Column, probs: list[float], accuracy:
     )
 
 
-def approx_distinct_orders_by_store(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_orders_by_store(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct order ids per store id text (HyperLogLog++).
 
-    A relative standard deviation of 2% keeps each store's sketch at about
-    5 KB while staying well inside a 10% error; small counts are estimated by
-    linear counting and come out nearly exact.
+    A relative standard deviation of 1% puts a 10% error ten standard
+    deviations away, so even across millions of stores no estimate strays
+    that far; small counts are estimated by linear counting, nearly exactly.
+    Each store's partial sketch is about 20 KB, merged map-side.
     """
     return _orders(spark, data_dir).groupBy("store_id").agg(
         F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders")
