@@ -49,7 +49,8 @@ def daily_revenue_by_store(
     layer: str = "silver",
     table: str = "orders_store_total_amount",
 ) -> DataFrame:
-    """Type, trim and deduplicate orders and stores, then publish total amount per order date and store as `<layer>.<table>`."""
+    """Type, trim and deduplicate orders and stores, then publish total
+    amount per order date and store as `<layer>.<table>`."""
     result = daily_store_revenue(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_stores"))
     return write_table(result, f"{layer}.{table}")
 
@@ -94,7 +95,8 @@ def daily_revenue_by_name(
     layer: str = "silver",
     table: str = "orders_amount_store",
 ) -> DataFrame:
-    """Publish total amount per order date and store name from the raw rows, amounts up to 10,000, as `<layer>.<table>`."""
+    """Publish total amount per order date and store name from the raw
+    rows, amounts up to 10,000, as `<layer>.<table>`."""
     result = daily_name_revenue(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_stores"))
     return write_table(result, f"{layer}.{table}")
 
