@@ -56,7 +56,8 @@ def write_table(
         same_columns = [(f.name, f.dataType) for f in current.schema.fields] == [
             (f.name, f.dataType) for f in df.schema.fields
         ]
-        if same_columns and not partition_by:
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+        if same_columns and not partition_by and not partitioned:
             return replace_contents(df, name, fmt)
         drop_table(spark, name)
     writer = df.write.format(fmt).mode("overwrite")
