@@ -115,9 +115,11 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment method and status: payments, amount and the share of all
     payment amounts.  The grand total is one aggregate computed first."""
     payments = read_table(spark, data_dir, "payments")
-    total = payments.agg(F.sum("payment_amount")).first()[0]
+    # Exact decimal sums make the totals independent of partitioning.
+    amount = F.col("payment_amount").cast("decimal(38,10)")
+    total = payments.agg(F.sum(amount).cast("double")).first()[0]
     mix = payments.groupBy("payment_method", "payment_status").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("payment_amount").alias("amount")
+        F.count(F.lit(1)).alias("payments"), F.sum(amount).cast("double").alias("amount")
     )
     share = F.col("amount") / F.lit(total) if total else F.lit(None).cast("double")
     return mix.select("payment_method", "payment_status", "payments", "amount", share.alias("amount_share"))

@@ -166,10 +166,11 @@ GROUP BY 1, 2, 3
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Per order id: total of PAID payments (0 without) and payment rows."""
+    # Amounts are summed as exact decimals, so totals do not depend on the
+    # order in which partial sums meet.
+    paid = F.when(F.col("payment_status") == "PAID", F.col("payment_amount").cast("decimal(38,10)"))
     return payments.groupBy(F.col("payment_order_id").alias("order_id")).agg(
-        F.coalesce(F.sum(F.when(F.col("payment_status") == "PAID", F.col("payment_amount"))), F.lit(0.0)).alias(
-            "paid_total"
-        ),
+        F.coalesce(F.sum(paid).cast("double"), F.lit(0.0)).alias("paid_total"),
         F.count(F.lit(1)).alias("payment_rows"),
     )
 
