@@ -32,26 +32,27 @@ def hub_delivery_sla(spark: SparkSession, data_dir: str, sla_minutes: int = SLA_
         T.moment("order_moment_created").alias("created"),
         T.moment("order_moment_delivered").alias("delivered"),
     )
-    minutes = (F.unix_seconds("delivered") - F.unix_seconds("created")) / F.lit(60.0)
+    # Whole seconds sum exactly as integers; minutes are derived once.
+    seconds = F.unix_seconds("delivered") - F.unix_seconds("created")
     per_store = (
         orders.where(F.col("store_id").isNotNull() & F.col("created").isNotNull() & F.col("delivered").isNotNull())
         .groupBy("store_id", F.trunc(F.to_date("created"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
-            F.sum(minutes).alias("minutes"),
-            F.count_if(minutes <= F.lit(sla_minutes)).alias("on_time"),
+            F.sum(seconds).alias("seconds"),
+            F.count_if(seconds <= F.lit(sla_minutes * 60)).alias("on_time"),
         )
     )
     per_hub = (
         per_store.join(store_hubs(read_table(spark, data_dir, "raw_stores")), "store_id")
         .groupBy("hub_id", "month")
-        .agg(*[F.sum(c).alias(c) for c in ("delivered_orders", "minutes", "on_time")])
+        .agg(*[F.sum(c).alias(c) for c in ("delivered_orders", "seconds", "on_time")])
     )
     hubs = read_table(spark, data_dir, "hubs").select("hub_id", "hub_name")
     return per_hub.join(hubs, "hub_id").select(
         "hub_id", "hub_name", "month",
         F.col("delivered_orders").cast("bigint").alias("delivered_orders"),
-        (F.col("minutes") / F.col("delivered_orders")).alias("mean_minutes"),
+        (F.col("seconds") / F.col("delivered_orders") / F.lit(60.0)).alias("mean_minutes"),
         (F.col("on_time") / F.col("delivered_orders")).alias("within_sla_share"),
     )
 

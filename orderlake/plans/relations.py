@@ -300,12 +300,16 @@ def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         T.moment("order_moment_created").alias("created"),
         T.moment("order_moment_delivered").alias("delivered"),
     )
-    minutes = (F.unix_seconds("delivered") - F.unix_seconds("created")) / F.lit(60.0)
+    # Whole seconds sum exactly as integers; minutes are derived once.
+    seconds = F.unix_seconds("delivered") - F.unix_seconds("created")
     kept = orders.where(F.col("store_id").isNotNull() & F.col("created").isNotNull() & F.col("delivered").isNotNull())
-    return kept.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg(minutes).alias("mean_minutes"),
-        F.max(minutes).alias("max_minutes"),
+    per_store = kept.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest")
+    )
+    return per_store.select(
+        "store_id", "orders",
+        (F.col("seconds") / F.col("orders") / F.lit(60.0)).alias("mean_minutes"),
+        (F.col("longest") / F.lit(60.0)).alias("max_minutes"),
     )
 
 
