@@ -34,7 +34,10 @@ def _nearest_in(sites: list[tuple], lat: str, lon: str) -> Column:
     distance first and the id second.
     """
     arr = F.array(
-        *[F.struct(F.lit(float(a)).alias("lat"), F.lit(float(o)).alias("lon"), F.lit(int(i)).alias("id")) for i, a, o in sites]
+        *[
+            F.struct(F.lit(float(a)).alias("lat"), F.lit(float(o)).alias("lon"), F.lit(int(i)).alias("id"))
+            for i, a, o in sites
+        ]
     )
     scored = F.transform(
         arr, lambda s: F.struct(haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"), s["id"].alias("id"))
@@ -42,7 +45,9 @@ def _nearest_in(sites: list[tuple], lat: str, lon: str) -> Column:
     return F.array_min(scored)
 
 
-def nearest_site(points: DataFrame, sites: DataFrame, lat: str, lon: str, site_id: str, site_lat: str, site_lon: str) -> DataFrame:
+def nearest_site(
+    points: DataFrame, sites: DataFrame, lat: str, lon: str, site_id: str, site_lat: str, site_lon: str
+) -> DataFrame:
     """Append `site_id` and `distance_km` of the nearest site to each point.
 
     Sites are read to the driver in their id order, a table the size of the
