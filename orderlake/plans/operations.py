@@ -161,3 +161,45 @@ def hub_delivery_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
         "hub_id", "hub_name", "month", "delivered_orders",
         F.col("p")[0].alias("median_minutes"), F.col("p")[1].alias("p90_minutes"),
     )
+
+
+def driver_modal_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver modal and delivery status: deliveries, drivers involved,
+    and mean and maximum delivery distance in meters.
+
+    Each delivery counts once.  Deliveries are totalled per driver first, so
+    the join to the drivers table carries one row per driver and status.
+    """
+    from orderlake.plans.relations import distinct_deliveries
+
+    per_driver = (
+        distinct_deliveries(read_table(spark, data_dir, "deliveries"))
+        .where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id", "delivery_status")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.sum("delivery_distance_meters").alias("meters"),
+            F.count("delivery_distance_meters").alias("measured"),
+            F.max("delivery_distance_meters").alias("longest"),
+        )
+    )
+    drivers = read_table(spark, data_dir, "drivers").select("driver_id", "driver_modal")
+    return (
+        per_driver.join(drivers, "driver_id")
+        .groupBy("driver_modal", "delivery_status")
+        .agg(
+            F.sum("deliveries").cast("bigint").alias("deliveries"),
+            F.count(F.lit(1)).alias("drivers"),
+            (F.sum("meters") / F.sum("measured")).alias("mean_distance_meters"),
+            F.max("longest").alias("max_distance_meters"),
+        )
+    )
+
+
+DRIVER_MODAL_DISTANCES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries WHERE driver_id IS NOT NULL)
+SELECT r.driver_modal, d.delivery_status, count(*) AS deliveries, count(DISTINCT d.driver_id) AS drivers,
+       avg(d.delivery_distance_meters) AS mean_distance_meters, max(d.delivery_distance_meters) AS max_distance_meters
+FROM d JOIN drivers r ON r.driver_id = d.driver_id
+GROUP BY 1, 2
+"""

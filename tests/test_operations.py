@@ -8,6 +8,7 @@ CASES = [
     (O.hub_delivery_sla, O.HUB_DELIVERY_SLA_SQL),
     (O.channel_type_monthly_share, O.CHANNEL_TYPE_MONTHLY_SHARE_SQL),
     (O.payment_method_mix, O.PAYMENT_METHOD_MIX_SQL),
+    (O.driver_modal_distances, O.DRIVER_MODAL_DISTANCES_SQL),
 ]
 
 
