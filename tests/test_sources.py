@@ -154,3 +154,16 @@ def test_bucketed_merge_adds_missing_buckets(spark):
     merged = merge_into_buckets(changes, "silver.keyed_sparse")
     assert sorted(map(tuple, merged.collect())) == sorted([("a", 1)] + [(str(i), i) for i in range(30)])
     assert spark.sql("SHOW PARTITIONS silver.keyed_sparse").count() > 1
+
+
+def test_write_table_stays_managed_through_replacements(spark):
+    from orderlake.sources.catalog import table_location, write_table
+
+    # Made-up rows written three times with the same columns.
+    locations = []
+    for i in range(3):
+        write_table(spark.createDataFrame([(i, "x")], "id long, v string"), "bronze.managed_kv")
+        assert spark.catalog.getTable("bronze.managed_kv").tableType == "MANAGED"
+        locations.append(table_location(spark, "bronze.managed_kv"))
+        assert [tuple(r) for r in spark.table("bronze.managed_kv").collect()] == [(i, "x")]
+    assert len(set(locations)) == 3
