@@ -1,0 +1 @@
+"""Column expressions that read raw export text and label codes."""

@@ -1,0 +1 @@
+"""Reusable DataFrame steps: deduplication, typing, imputation, capping, exact quantiles and tiles, distances."""

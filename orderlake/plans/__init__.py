@@ -1,0 +1 @@
+"""The jobs: each takes a SparkSession and the folder of landed tables and returns a DataFrame."""
