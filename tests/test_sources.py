@@ -167,3 +167,13 @@ def test_write_table_stays_managed_through_replacements(spark):
         locations.append(table_location(spark, "bronze.managed_kv"))
         assert [tuple(r) for r in spark.table("bronze.managed_kv").collect()] == [(i, "x")]
     assert len(set(locations)) == 3
+
+
+def test_append_widening_fills_columns_the_batch_lacks(spark):
+    from orderlake.sources.catalog import append_widening, write_table
+
+    # Made-up rows: the batch brings a new column but lacks an existing one.
+    write_table(spark.createDataFrame([(1, "a", 10.0)], "id long, name string, score double"), "silver_t.partial")
+    out = append_widening(spark.createDataFrame([("b", 2, "new")], "name string, id long, tag string"), "silver_t.partial")
+    assert out.columns == ["id", "name", "score", "tag"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, "a", 10.0, None), (2, "b", None, "new")]
