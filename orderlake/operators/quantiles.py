@@ -184,6 +184,8 @@ def global_ntile(df: DataFrame, order: list[Column], tiles: int, partitions: int
     Rows equal in every sort key are interchangeable.  The result is
     checkpointed to the session's shared checkpoint folder.
     """
+    if tiles < 1:
+        raise ValueError("tiles must be at least 1")
     spark = df.sparkSession
     checkpoint_root(spark)
     if partitions is None:
