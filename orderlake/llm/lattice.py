@@ -79,6 +79,7 @@ class Vocabulary:
 
         model = SentencePieceProcessor(model_file=model_file)
         self.size = model.get_piece_size()
+        self.first_merge = 1 + max(i for i in range(self.size) if model.is_byte(i))
         pieces = {}
         for i in range(self.size):
             if model.is_byte(i):
@@ -86,6 +87,8 @@ class Vocabulary:
         for i in range(self.size):
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)):
                 pieces[model.id_to_piece(i).replace("▁", " ").encode()] = i
+        self.text = dict(sorted((i, p) for p, i in pieces.items()))
+        self.text |= {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) for i in range(self.size) if model.is_byte(i)}
         pieces = {p: i for p, i in pieces.items() if len(p) <= 16 and b" " not in p[1:]}
         self.longest = max(map(len, pieces))
         power, _ = _powers(64)

@@ -10,8 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.fingerprints import edited_fingerprints
 from orderlake.llm.jaccard_join import linked_texts
+from orderlake.llm.language import fit, identified
+from orderlake.llm.licences import licence_notices
+from orderlake.llm.mixing import fit_domains, mixed_to_targets
+from orderlake.llm.nearest import nearest_vectors
 from orderlake.llm.passages import without_repeated_passages
+from orderlake.llm.secrets import listed, with_secrets
+from orderlake.llm.segmentation import sampled_segmentations
+from orderlake.llm.storage import shared_folder
+from orderlake.llm.warc import read_archives, write_archives
+
+#: Wanted multiples of each domain's present tokens.
+DOMAIN_WEIGHTS = {"clean": 1.2, "junk": 0.3, "toxic": 0.0}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +40,65 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many words lie in passages that an earlier one holds, and a digest of the rest."""
     found = without_repeated_passages(_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("words").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"), "intervals")
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with a domain from their labels: toxic, junk (of low quality) or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").where("domain IS NOT NULL")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its words, its share in each domain, and how often it should occur in the mix."""
+    docs = _table(spark, data_dir, "documents")
+    model = fit_domains(labelled_documents(docs, _table(spark, data_dir, "labels")))
+    found, domains = mixed_to_targets(docs, model, DOMAIN_WEIGHTS)
+    return found.select("doc_id", "tokens", *(F.col("shares")[k].alias(f"share_{d}") for k, d in enumerate(domains)), "rate")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page its record as read back from web archives that hold all pages."""
+    folder = shared_folder(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    found = read_archives(spark, folder)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the credentials in it: counts, places, and a digest of the strong ones' places."""
+    found = with_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    strong = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    counts = [count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document into pieces of a public vocabulary."""
+    return sampled_segmentations(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), "id % 100 = 0")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences named or quoted in documents, with their places."""
+    return licence_notices(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its MinHash fingerprint, that of an edited form, and their likeness."""
+    marks = [F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    found = edited_fingerprints(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("chars").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), *marks, "near_edited", "near_next")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its language, predicted by a model that has not seen a fixed quarter of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit(docs.where(~held_out))
+    found = identified(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))

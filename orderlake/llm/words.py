@@ -33,6 +33,9 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 _BYTE_VALUE = mixed(np.arange(256, dtype=np.uint64), 7)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII punctuation but the apostrophe and hyphen within words, and white space.
+PUNCTUATION = _SPACE.copy()
+PUNCTUATION[[*range(33, 39), *range(40, 45), 46, 47, *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -77,9 +80,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word and the byte after its last; a text's end ends a word."""
-    solid = ~_SPACE[data]
+    solid = ~between[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
@@ -90,10 +93,10 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hashes of all words of the texts; `lower` folds A-Z first."""
+def hashed_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Hashes of all words of the texts; `lower` folds A-Z first, `between` marks the bytes that part words."""
     data, bounds = text_bytes(texts)
-    start, end = word_bounds(data, bounds)
+    start, end = word_bounds(data, bounds, between)
     values = _BYTE_VALUE[_LOWER[data] if lower else data]
     return Words(_stretches(values, start, end), np.searchsorted(start, bounds))
 
