@@ -144,7 +144,7 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return rate
 
 
-def fit_rates(shared: DataFrame, targets: np.ndarray, passes: int = 25, miss: float = 1e-4) -> list[np.ndarray]:
+def fit_rates(shared: DataFrame, targets: np.ndarray, passes: int = 15, miss: float = 2e-3) -> list[np.ndarray]:
     """Steps whose rates bring each domain's expected tokens to its target, or as near as rates from 0 up can.
 
     Steps are scaled by the domains' overlap, which is summed first.  The
