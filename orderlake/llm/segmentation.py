@@ -61,8 +61,9 @@ def _lattice(segments, vocabulary: Vocabulary, probability: np.ndarray) -> _Latt
         groups.append((place, place + length, piece))
     origin, target, piece = (np.concatenate(x) for x in zip(*groups))
     share = forward[origin] * probability[piece] / forward[target]
-    order = np.lexsort((-share, target))
-    return _Lattice(np.searchsorted(target[order], np.arange(len(forward) + 1)), origin[order], piece[order], share[order], begin, end)
+    # One integer sorts by place, then share, then length, so that equal shares have an order too.
+    order = np.argsort((target << 25) | ((1 - share) * 0xFFFFF).astype(np.int64).clip(0) << 5 | (target - origin))
+    return _Lattice(np.concatenate([[0], np.cumsum(np.bincount(target, minlength=len(forward)))]), origin[order], piece[order], share[order], begin, end)
 
 
 def _uniform(*parts: np.ndarray) -> np.ndarray:
