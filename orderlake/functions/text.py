@@ -62,7 +62,7 @@ def double_number(c: Column | str) -> Column:
 
 def money(c: Column | str) -> Column:
     """Plain decimal text rounded half up to cents, as DECIMAL(18,2)."""
-    return F.round(decimal_number(c), 2).cast(MONEY_TYPE)
+    return F.round(decimal_number(c), 2).try_cast(MONEY_TYPE)
 
 
 def float32(c: Column | str) -> Column:
@@ -83,7 +83,7 @@ def currency(c: Column | str) -> Column:
         F.when(t.rlike(CURRENCY), as_currency)
         .when(t.rlike(PLAIN_DECIMAL), t.try_cast(NUMBER_TYPE))
     )
-    return F.round(value, 2).cast(MONEY_TYPE)
+    return F.round(value, 2).try_cast(MONEY_TYPE)
 
 
 def order_date(c: Column | str) -> Column:

@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.files import checkpoint_root
 
-# Distinct values a single bucket should hold at most when ordering one.
-VALUES_PER_BUCKET = 2_000_000
 POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -38,16 +36,16 @@ def value_counts(df: DataFrame, value: Column) -> DataFrame:
     return df.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _bucketed(counts: DataFrame, distinct_values: int) -> DataFrame:
-    """Attach a bucket number that orders buckets like their values."""
-    buckets = max(1, -(-distinct_values // VALUES_PER_BUCKET))
-    if buckets == 1:
-        return counts.withColumn("b", F.lit(0))
+def _bucketed(counts: DataFrame) -> DataFrame:
+    """Attach a bucket number that orders buckets like their values.  There
+    are as many buckets as the session has shuffle partitions."""
+    buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(counts.withColumn("x", F.col("v").cast("double")).approxQuantile("x", probs, 0.001)))
+    error = min(0.001, 0.1 / buckets)
+    splits = sorted(set(counts.withColumn("x", F.col("v").cast("double")).approxQuantile("x", probs, error)))
     # Bucket = number of split points at or below the value; splits are few
     # (one per bucket) and shipped inside the expression.
-    arr = F.array(*[F.lit(float(s)) for s in splits])
+    arr = F.array(*[F.lit(float(s)) for s in splits]).cast("array<double>")
     bucket = F.size(F.filter(arr, lambda s: s <= F.col("v").cast("double")))
     return counts.withColumn("b", bucket)
 
@@ -55,7 +53,7 @@ def _bucketed(counts: DataFrame, distinct_values: int) -> DataFrame:
 class RankIndex:
     """Sorted (value, count) pairs with each value's first 0-based position.
 
-    Built once from `value_counts`: buckets are sized by one small job,
+    Built once from `value_counts`: buckets come from approximate quantiles,
     positions inside a bucket come from a running sum over that bucket only,
     and the bucket's offset is added from a table with one row per bucket.
     The index is kept (persisted) until `close`, so every later question --
@@ -67,24 +65,20 @@ class RankIndex:
         spark = counts.sparkSession
         # Keep the pairs while the index is built, so the input is read once.
         counts = counts.persist()
-        summary = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).first()
-        self.total = summary["total"] or 0
-        bucketed = _bucketed(counts, summary["d"])
+        self.total = counts.agg(F.sum("n")).first()[0] or 0
+        bucketed = _bucketed(counts)
         w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = bucketed.withColumn("start", F.sum("n").over(w) - F.col("n"))
-        if summary["d"] <= VALUES_PER_BUCKET:
-            indexed = local.select("v", "n", "start")
-        else:
-            sizes = bucketed.groupBy("b").agg(F.sum("n").alias("size")).orderBy("b").collect()
-            offsets, start = [], 0
-            for row in sizes:
-                offsets.append((row["b"], start))
-                start += row["size"]
-            # One row per bucket: bounded by the bucket count.
-            offset_df = spark.createDataFrame(offsets, "b int, offset long")
-            indexed = local.join(F.broadcast(offset_df), "b").select(
-                "v", "n", (F.col("start") + F.col("offset")).alias("start")
-            )
+        sizes = bucketed.groupBy("b").agg(F.sum("n").alias("size")).orderBy("b").collect()
+        offsets, start = [], 0
+        for row in sizes:
+            offsets.append((row["b"], start))
+            start += row["size"]
+        # One row per bucket: bounded by the bucket count.
+        offset_df = spark.createDataFrame(offsets, "b int, offset long")
+        indexed = local.join(F.broadcast(offset_df), "b").select(
+            "v", "n", (F.col("start") + F.col("offset")).alias("start")
+        )
         self.index = indexed.persist()
         self.index.count()
         counts.unpersist()

@@ -59,7 +59,9 @@ def store_zones(stores: DataFrame, zones: int = 8, seed: int = 11) -> DataFrame:
     xyz = degrees_to_unit_sphere(F.col("store_latitude"), F.col("store_longitude"))
     points = stores.select("*", *[c.alias(n) for c, n in zip(xyz, ("x", "y", "z"))])
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
-    k = max(1, min(zones, features.count()))
+    k = min(zones, features.select("x", "y", "z").distinct().count())
+    if k < 2:  # k-means needs two places; one place is one zone
+        return stores.select("store_id", "store_latitude", "store_longitude", F.lit(0).alias("zone"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="zone").fit(features)
     return model.transform(features).select(
         "store_id", "store_latitude", "store_longitude", F.col("zone").cast("int").alias("zone")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +57,37 @@ def cancellation_model(
     train, test = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
     rates, base = store_cancel_rates(train)
 
+    # A store listed again with other details counts once.
+    segments = (
+        read_table(spark, data_dir, "raw_stores")
+        .select(T.whole_number("store_id").alias("store_id"), F.upper(F.trim("store_segment")).alias("segment"))
+        .groupBy("store_id")
+        .agg(F.max("segment").alias("segment"))
+    )
+
     def with_rate(df: DataFrame) -> DataFrame:
-        return df.join(rates, "store_id", "left").withColumn("store_rate", F.coalesce("store_rate", F.lit(base)))
+        known = df.join(rates, "store_id", "left").join(segments, "store_id", "left")
+        return known.withColumn("store_rate", F.coalesce("store_rate", F.lit(base)))
 
+    # Ids are indexed by frequency, so any channel id may occur.
     stages = [
-        OneHotEncoder(inputCols=["channel", "hour"], outputCols=["channel_vec", "hour_vec"], handleInvalid="keep"),
+        StringIndexer(
+            inputCols=["channel", "segment"], outputCols=["channel_nr", "segment_nr"], handleInvalid="keep"
+        ),
+        OneHotEncoder(
+            inputCols=["channel_nr", "segment_nr", "hour"],
+            outputCols=["channel_vec", "segment_vec", "hour_vec"],
+            handleInvalid="keep",
+        ),
         VectorAssembler(inputCols=["store_rate", "amount"], outputCol="dense"),
         StandardScaler(inputCol="dense", outputCol="dense_scaled"),
-        VectorAssembler(inputCols=["dense_scaled", "channel_vec", "hour_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["dense_scaled", "channel_vec", "segment_vec", "hour_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
+    # Every stage that is fitted reads the joined rows again.
+    joined = with_rate(train).persist()
     try:
-        model = Pipeline(stages=stages).fit(with_rate(train))
+        model = Pipeline(stages=stages).fit(joined)
         if model_dir:
             model.write().overwrite().save(model_dir)
         scored = model.transform(with_rate(test)).persist()
@@ -81,6 +100,7 @@ def cancellation_model(
         train_orders = train.count()
         scored.unpersist()
     finally:
+        joined.unpersist()
         rows.unpersist()
     return spark.range(1).select(
         F.lit(train_orders).cast("bigint").alias("train_orders"),

@@ -96,7 +96,7 @@ def channel_type_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_type.select(
         "month", "channel_type", "orders",
         F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
-        (F.col("revenue") / month_total).cast("double").alias("revenue_share"),
+        F.try_divide("revenue", month_total).cast("double").alias("revenue_share"),
     )
 
 
@@ -107,7 +107,7 @@ WITH o AS (SELECT {duck.whole('channel_id')} AS channel_id,
 t AS (SELECT o.month, c.channel_type, count(*) AS orders, sum(o.amount) AS revenue
       FROM o JOIN channels c ON c.channel_id = o.channel_id WHERE o.month IS NOT NULL GROUP BY 1, 2)
 SELECT month, channel_type, orders, CAST(coalesce(revenue, 0) AS DOUBLE) AS revenue,
-       CAST(revenue / sum(revenue) OVER (PARTITION BY month) AS DOUBLE) AS revenue_share
+       CAST(revenue / nullif(sum(revenue) OVER (PARTITION BY month), 0) AS DOUBLE) AS revenue_share
 FROM t
 """
 

@@ -32,6 +32,20 @@ def _version_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{table}__v{uuid.uuid4().hex[:12]}"
 
 
+def _columns(df: DataFrame) -> list[tuple[str, object]]:
+    # Tables read back with every column nullable; names and types count.
+    return [(f.name, f.dataType) for f in df.schema.fields]
+
+
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _described(spark: SparkSession, name: str, entry: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == entry).collect()
+    return rows[-1]["data_type"]
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -41,32 +55,64 @@ def write_table(
     """Create or replace a managed table with the rows of `df`; `df` may
     read the table itself.
 
-    An existing table with the same columns gets its new rows in a fresh
-    version folder and is switched to it in one catalog operation once the
-    write has committed, so readers never see a half-written table and a
-    failed write leaves the old rows in place.  A table whose columns change
-    is re-created.  Returns the table as stored, read back from the catalog.
+    The rows of an existing table stay until the new ones are written in
+    full to a fresh version folder, so a failed write leaves the table as it
+    was.  With the same columns and format the table is then switched to the
+    folder in one catalog operation.  Otherwise its catalog entry is created
+    anew over the finished files.  Returns the table as stored, read back
+    from the catalog.
     """
     spark = df.sparkSession
     if "." in name:
         create_layer(spark, name.split(".")[0])
-    if spark.catalog.tableExists(name):
-        current = spark.table(name)
-        # Tables read back with every column nullable; compare names and types.
-        same_columns = [(f.name, f.dataType) for f in current.schema.fields] == [
-            (f.name, f.dataType) for f in df.schema.fields
-        ]
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-        if same_columns and not partition_by and not partitioned:
-            return replace_contents(df, name, fmt)
-        drop_table(spark, name)
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    _save_managed(writer, spark, name)
+    if not spark.catalog.tableExists(name):
+        writer = df.write.format(fmt).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        _save_managed(writer, spark, name)
+        return spark.table(name)
+    version = _version_path(spark, name)
+    df.write.format(fmt).partitionBy(*partition_by).mode("errorifexists").save(version)
+    same = _columns(spark.table(name)) == _columns(df) and _described(spark, name, "Provider").lower() == fmt.lower()
+    if same and not partition_by and not _partition_columns(spark, name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+    else:
+        _create_over(df, name, version, fmt, partition_by)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _create_over(
+    df: DataFrame,
+    name: str,
+    version: str,
+    fmt: str = DEFAULT_FORMAT,
+    partition_by: Sequence[str] = (),
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Make `name` a table over the finished files in `version`, in place of
+    an earlier table of that name.  It is managed unless the layer's folder
+    for it still holds an earlier version."""
+    spark = df.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
+    create = f"CREATE TABLE {_quote(name)} ({', '.join(f'`{c}` {types[c]}' for c in ordered)}) USING {fmt}"
+    if partition_by:
+        create += f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})"
+    if properties:
+        create += f" TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in properties.items())})"
+    drop_table(spark, name)
+    try:
+        spark.sql(create)
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+    except Exception as exc:
+        if "LOCATION_ALREADY_EXISTS" not in str(exc):
+            raise
+        spark.sql(f"{create} LOCATION '{version}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+
+
 def _save_managed(writer, spark: SparkSession, name: str) -> None:
     """Save as a managed table in the layer's folder.  If an earlier
     version still occupies that folder (versions are never deleted), the
@@ -155,26 +201,16 @@ def write_path(
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
+    return _described(spark, name, "Location")
 
-def replace_contents(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace a table's rows with `df`, which may read the table itself.
 
-    The new rows are written to a fresh folder; only when that write has
-    committed is the table pointed at it, in one catalog operation.  A job
-    that stops half-way leaves the table as it was.  Earlier versions stay
-    on storage for readers still holding them.
-    """
+def replace_contents(df: DataFrame, name: str) -> DataFrame:
+    """Replace a table's rows with `df`, which may read the table itself, and
+    keep its format and partitioning.  A missing table is created."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        return write_table(df, name, fmt)
-    version = _version_path(spark, name)
-    df.write.format(fmt).mode("errorifexists").save(version)
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+        return write_table(df, name)
+    return write_table(df, name, _described(spark, name, "Provider"), _partition_columns(spark, name))
 
 
 def merge_by_key(updates: DataFrame, name: str, keys: str | Sequence[str]) -> DataFrame:
@@ -216,17 +252,12 @@ def create_keyed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: i
     spark = df.sparkSession
     if "." in name:
         create_layer(spark, name.split(".")[0])
-    drop_table(spark, name)
-    (
-        df.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
-        .hint("rebalance", BUCKET_COLUMN)
-        .write.format(DEFAULT_FORMAT)
-        .partitionBy(BUCKET_COLUMN)
-        .option("path", _version_path(spark, name))
-        .saveAsTable(name)
-    )
-    props = f"'orderlake.keys' = '{','.join(keys)}', 'orderlake.buckets' = '{buckets}'"
-    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({props})")
+    version = _version_path(spark, name)
+    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
+    bucketed.hint("rebalance", BUCKET_COLUMN).write.format(DEFAULT_FORMAT).partitionBy(BUCKET_COLUMN).save(version)
+    # The table appears with its keys in one step, so a stopped run can start over.
+    properties = {"orderlake.keys": ",".join(keys), "orderlake.buckets": str(buckets)}
+    _create_over(bucketed, name, version, DEFAULT_FORMAT, [BUCKET_COLUMN], properties)
     return spark.table(name).drop(BUCKET_COLUMN)
 
 

@@ -69,4 +69,16 @@ def test_cancellation_model_can_be_saved_and_reloaded(spark, sf001, tmp_path):
 
     M.cancellation_model(spark, sf001, model_dir=str(tmp_path / "model")).collect()
     model = PipelineModel.load(str(tmp_path / "model"))
-    assert len(model.stages) == 5
+    assert len(model.stages) == 6
+
+
+def test_cancellation_model_learns_from_the_channel(spark, sf001, tmp_path):
+    # Made up for the test: orders of channel 5 are mostly canceled, and a few channels have odd ids.
+    number = F.pmod(F.xxhash64("order_id"), F.lit(100))
+    orders = spark.read.parquet(f"{sf001}/raw_orders.parquet").withColumn(
+        "channel_id", F.when(number == 0, "-1").when(number == 1, "3000000000").when(number < 50, "5").otherwise("7")
+    )
+    canceled = (F.col("channel_id") == "5") != (F.pmod(F.xxhash64("order_id", F.lit(1)), F.lit(20)) == 0)
+    orders.withColumn("order_status", F.when(canceled, "CANCELED").otherwise("FINISHED")).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    spark.read.parquet(f"{sf001}/raw_stores.parquet").write.parquet(f"{tmp_path}/raw_stores.parquet")
+    assert models.cancellation_model(spark, str(tmp_path)).first()["auc"] > 0.8

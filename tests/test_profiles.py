@@ -100,14 +100,13 @@ def test_ntile_handles_fewer_rows_than_tiles_and_hot_keys(spark):
     assert sorted(r["count"] for r in tiles) == [250, 250, 250, 250]
 
 
-def test_rank_index_across_many_buckets_matches_numpy(spark, monkeypatch):
+def test_rank_index_across_many_buckets_matches_numpy(spark):
     from decimal import Decimal
 
     from pyspark.sql import functions as F
 
     from orderlake.operators import quantiles as Q
 
-    monkeypatch.setattr(Q, "VALUES_PER_BUCKET", 37)
     rng = np.random.default_rng(3)
     # Made-up amounts: many repeats, one very common value and a long tail.
     values = np.concatenate([rng.integers(0, 500, 3000), np.full(2500, 42), rng.integers(10_000, 90_000, 40)])

@@ -99,12 +99,12 @@ def test_landing_resumes_after_a_stop_part_way(spark, tmp_path):
     assert got == Counter({"1": 5, "2": 2, "3": 1, "4": 1})
 
 
-def test_hourly_counts_with_a_lateness_bound(spark, tmp_path):
+def test_hourly_counts_include_late_rows(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     _arrive(spark, inbox, "a", FIRST)
     _arrive(spark, inbox, "b", SECOND)
     jobs.run(
-        jobs.hourly_channel_counts(spark, f"{inbox}/*", "silver.bounded_hourly", str(tmp_path / "ck2"), late_after="3 days")
+        jobs.hourly_channel_counts(spark, f"{inbox}/*", "silver.bounded_hourly", str(tmp_path / "ck2"))
     )
     got = sorted((r["hour_start"].hour, r["orders"]) for r in spark.table("silver.bounded_hourly").collect())
     assert got == [(9, 1), (13, 3), (14, 1)]
