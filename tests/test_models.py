@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.geo import km_between
 from orderlake.plans import geography as G
@@ -81,4 +82,4 @@ def test_cancellation_model_learns_from_the_channel(spark, sf001, tmp_path):
     canceled = (F.col("channel_id") == "5") != (F.pmod(F.xxhash64("order_id", F.lit(1)), F.lit(20)) == 0)
     orders.withColumn("order_status", F.when(canceled, "CANCELED").otherwise("FINISHED")).write.parquet(f"{tmp_path}/raw_orders.parquet")
     spark.read.parquet(f"{sf001}/raw_stores.parquet").write.parquet(f"{tmp_path}/raw_stores.parquet")
-    assert models.cancellation_model(spark, str(tmp_path)).first()["auc"] > 0.8
+    assert M.cancellation_model(spark, str(tmp_path)).first()["auc"] > 0.8
