@@ -11,16 +11,16 @@ from __future__ import annotations
 import gzip
 import zlib
 from base64 import b32encode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha1
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-READ_BYTES = 64 << 10
+READ_BYTES, GROUP_BYTES = 64 << 10, 1 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -61,6 +61,19 @@ def _member(page_id: int, url: str, payload: bytes, refers_to: int | None) -> by
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _in_groups(items: Iterable, size: Callable[[Any], int]) -> Iterator[list]:
+    """Lists of items of about `GROUP_BYTES` together."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size(item)
+        if total > GROUP_BYTES:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0) -> None:
     """Write one record for each page with an id into archives in a new folder.
 
@@ -80,8 +93,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("id", "url", "payload", "refers_to"))):
-                yield pa.record_batch({"value": pa.array([_member(*(x.as_py() for x in row))], pa.binary())})
+            rows = zip(*(batch.column(c) for c in ("id", "url", "payload", "refers_to")))
+            members = (_member(*(x.as_py() for x in row)) for row in rows)
+            for held in _in_groups(members, len):
+                yield pa.record_batch({"value": pa.array(held, pa.binary())})
 
     members = rows.join(revisits, "id", "left").mapInArrow(records, "value binary")
     sink = members.select(F.col("value").cast("string").alias("value")).write.option("encoding", "ISO-8859-1")
@@ -106,7 +121,7 @@ def _unzipped(archive: memoryview) -> Iterator[bytes]:
 
 
 def read_records(archive: bytes | memoryview) -> Iterator[Record]:
-    """Read an archive from front to back, one record in memory at a time.
+    """Read an archive from front to back, with one record in memory at a time.
 
     The archive is decompressed in small steps.  Each record is framed by its
     Content-Length, and its block's and payload's digests are verified.
@@ -151,16 +166,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         number = lambda text: int(text.rpartition(":")[2].rstrip(">")) if text else None
         for batch in batches:
             for archive in batch.column("content"):
-                for kind, headers, length, payload in read_records(archive.as_buffer()):
+                for held in _in_groups(read_records(archive.as_buffer()), lambda r: r.http_length + 1000):
                     yield pa.record_batch(
                         {
-                            "id": pa.array([number(headers["WARC-Record-ID"])], pa.int64()),
-                            "url": pa.array([headers["WARC-Target-URI"]], pa.string()),
-                            "kind": pa.array([kind], pa.string()),
-                            "payload_bytes": pa.array([length], pa.int64()),
-                            "payload_digest": pa.array([headers["WARC-Payload-Digest"].removeprefix("sha1:")], pa.string()),
-                            "refers_to": pa.array([number(headers.get("WARC-Refers-To"))], pa.int64()),
-                            "payload": pa.array([payload], pa.binary()),
+                            "id": pa.array([number(r.headers["WARC-Record-ID"]) for r in held], pa.int64()),
+                            "url": pa.array([r.headers["WARC-Target-URI"] for r in held], pa.string()),
+                            "kind": pa.array([r.kind for r in held], pa.string()),
+                            "payload_bytes": pa.array([r.http_length for r in held], pa.int64()),
+                            "payload_digest": pa.array([r.headers["WARC-Payload-Digest"].removeprefix("sha1:") for r in held], pa.string()),
+                            "refers_to": pa.array([number(r.headers.get("WARC-Refers-To")) for r in held], pa.int64()),
+                            "payload": pa.array([r.payload for r in held], pa.binary()),
                         }
                     )
 
