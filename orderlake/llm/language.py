@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.lattice import Vocabulary, distinct_segments, vocabulary_file
 from orderlake.llm.words import in_chunks
 
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -46,7 +46,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
+        for batch in (chunk for whole in batches for chunk in in_chunks(whole, "text", CHUNK)):
             lang = np.array(batch.column("lang").to_pylist(), object)
             for name in set(lang):
                 texts = batch.column("text").filter(pa.array(lang == name)).to_pylist()
@@ -103,7 +103,8 @@ def identified(docs: DataFrame, model: PieceModel, text_col: str = "text", folde
                 scores.append(1 / np.exp(fit - fit.max(axis=1, keepdims=True)).sum(axis=1))
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["language", "confidence"])
 
-    guess = F.arrow_udf(predict, "language string, confidence double")
+    # Declared so that Spark predicts once for each row, however often the result is used.
+    guess = F.arrow_udf(predict, "language string, confidence double").asNondeterministic()
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return (
         rows.withColumn("language", guess(F.when(lettered, F.col(text_col))))

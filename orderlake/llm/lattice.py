@@ -65,7 +65,7 @@ _held = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_held[0]) < n:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, 5 << 20), base, np.uint64)
+            steps = np.full(max(n, 3 << 19), base, np.uint64)
             steps[0] = 1
             _held[i] = np.multiply.accumulate(steps)
     return _held[0], _held[1]

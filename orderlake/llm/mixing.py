@@ -121,7 +121,6 @@ def with_domains(docs: DataFrame, model: DomainModel, text_col: str = "text") ->
     """Add `tokens` (words) and `shares` (one for each domain, adding up to 1) to every row."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("tokens long, shares array<double>")
     def predict(texts: pa.Array) -> pa.Array:
         _, evidence, layer = held.value
         tokens, shares = [np.zeros(0, np.int64)], [np.zeros((0, layer.shape[1]))]
@@ -131,7 +130,9 @@ def with_domains(docs: DataFrame, model: DomainModel, text_col: str = "text") ->
             shares.append(_shares(summary, layer))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(tokens), pa.int64()), pa.array(np.concatenate(shares).tolist(), pa.list_(pa.float64()))], ["tokens", "shares"])
 
-    rows = docs.drop("tokens", "shares", "_domains").withColumn("_domains", predict(F.col(text_col).cast("string")))
+    # Declared so that Spark predicts once for each row, however often the result is used.
+    shared = F.arrow_udf(predict, "tokens long, shares array<double>").asNondeterministic()
+    rows = docs.drop("tokens", "shares", "_domains").withColumn("_domains", shared(F.col(text_col).cast("string")))
     return rows.withColumns({"tokens": F.col("_domains.tokens"), "shares": F.col("_domains.shares")}).drop("_domains")
 
 

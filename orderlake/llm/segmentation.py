@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.lattice import Vocabulary, distinct_segments, vocabulary_file
 from orderlake.llm.words import in_chunks, mixed
 
+CHUNK = 1 << 20
 _SCHEMA = "id long, sample int, pieces array<int>, log_probability double, inclusion double"
 
 
@@ -268,7 +269,7 @@ def sampled_segmentations(docs: DataFrame, k: int = 2, id_col: str = "doc_id", t
         vocabulary = Vocabulary(path)
         probability = rank_probabilities(vocabulary)
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", CHUNK):
                 ids = chunk.column("id").to_numpy()
                 for nth, alive, pieces, first, weight, inclusion in sampled(chunk.column("text"), ids, vocabulary, probability, k):
                     # Texts that this sample lacks have no pieces, so leaving them out keeps the offsets valid.
