@@ -60,14 +60,15 @@ def _prefix(size: int, percent: int) -> int:
 def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
     """Rows (block, bucket, keys, holders): each block's n-grams that several texts hold.
 
-    Keys are 32 bits within a bucket.  A rare clash only makes an n-gram look
-    more frequent to every text alike, which the filters allow.
+    Keys are 32 bits within a bucket, and counts end at the largest small
+    integer.  Both only change how frequent an n-gram looks, to every text
+    alike, which the filters allow.
     """
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         gram, _ = _sets(table, width)
         first = runs(gram)
-        holders = np.diff(np.append(first, len(gram))).astype(np.uint32)
+        holders = np.minimum(np.diff(np.append(first, len(gram))), 255).astype(np.uint8)
         gram = gram[first]
         bucket = bucket_of(gram, count)
         cut = runs(bucket)
@@ -83,7 +84,7 @@ def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
 
     def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, row = unpacked(table.column("keys"), np.uint32)
-        holders, _ = unpacked(table.column("holders"), np.uint32)
+        holders, _ = unpacked(table.column("holders"), np.uint8)
         order = np.argsort(keys, kind="stable")
         first = runs(keys[order])
         total = np.add.reduceat(holders[order].astype(np.int64), first)
@@ -96,7 +97,7 @@ def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
                 "block": table.column("block"),
                 "bucket": table.column("bucket"),
                 "keys": packed(np.split(keys[back], cut)),
-                "holders": packed(np.split(np.minimum(found[back], 2**31).astype(np.uint32), cut)),
+                "holders": packed(np.split(np.minimum(found[back], 65535).astype(np.uint16), cut)),
             }
         )
 
@@ -115,7 +116,7 @@ def _candidates(rows: DataFrame, count: int, width: int, percent: int) -> DataFr
     def judge(key: tuple[pa.Scalar, ...], table: pa.Table, shared: pa.Table) -> pa.Table:
         gram, owner = _sets(table, width)
         keys, row = unpacked(shared.column("keys"), np.uint32)
-        holders, _ = unpacked(shared.column("holders"), np.uint32)
+        holders, _ = unpacked(shared.column("holders"), np.uint16)
         full = (shared.column("bucket").to_numpy().astype(np.uint64)[row] << np.uint64(32)) | keys
         order = np.argsort(full)
         full, holders = np.append(full[order], np.uint64(2**64 - 1)), np.append(holders[order], 0)
