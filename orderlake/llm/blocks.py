@@ -41,7 +41,25 @@ def packed(arrays: list[np.ndarray]) -> pa.Array:
 
 def unpacked(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """All values of a binary column together, and each one's row number."""
-    parts = [np.frombuffer(x.as_buffer(), dtype) for x in column]
+    return _joined([np.frombuffer(x.as_buffer(), dtype) for x in column], dtype)
+
+
+def packed_ascending(arrays: list[np.ndarray]) -> pa.Array:
+    """As `packed`, for ascending 32-bit keys.
+
+    Steps between neighbours are small, so their high bytes are mostly zero;
+    kept apart from the low ones, they all but vanish in a compressed shuffle.
+    """
+    return packed([np.diff(a, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T for a in arrays])
+
+
+def unpacked_ascending(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """As `unpacked`, for values of `packed_ascending`."""
+    steps = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel() for x in column]
+    return _joined([np.cumsum(s, dtype=np.uint32) for s in steps], np.uint32)
+
+
+def _joined(parts: list[np.ndarray], dtype) -> tuple[np.ndarray, np.ndarray]:
     if not parts:
         return np.zeros(0, dtype), np.zeros(0, np.int64)
     return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import bucket_of, in_blocks, packed, runs, unpacked
+from orderlake.llm.blocks import bucket_of, in_blocks, packed, packed_ascending, runs, unpacked, unpacked_ascending
 from orderlake.llm.components import components
 from orderlake.llm.storage import kept
 from orderlake.llm.words import hashed_words, in_chunks, mixed, shingles
@@ -57,6 +57,11 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def _place(gram: np.ndarray, count: int) -> np.ndarray:
+    """Each n-gram's bucket in the high half, and its key within the bucket in the low half."""
+    return (bucket_of(gram, count).astype(np.uint64) << np.uint64(32)) | (gram & _LOW)
+
+
 def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
     """Rows (block, bucket, keys, holders): each block's n-grams that several texts hold.
 
@@ -69,21 +74,22 @@ def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
         gram, _ = _sets(table, width)
         first = runs(gram)
         holders = np.minimum(np.diff(np.append(first, len(gram))), 255).astype(np.uint8)
-        gram = gram[first]
-        bucket = bucket_of(gram, count)
+        place = _place(gram[first], count)
+        order = np.argsort(place)
+        place, holders = place[order], holders[order]
+        bucket, low = (place >> np.uint64(32)).astype(np.int64), (place & _LOW).astype(np.uint32)
         cut = runs(bucket)
-        low = (gram & _LOW).astype(np.uint32)
         return pa.table(
             {
                 "bucket": pa.array(bucket[cut], pa.int64()),
                 "block": pa.array(np.full(len(cut), key[0].as_py()), pa.int64()),
-                "keys": packed(np.split(low, cut[1:]) if len(cut) else []),
+                "keys": packed_ascending(np.split(low, cut[1:]) if len(cut) else []),
                 "holders": packed(np.split(holders, cut[1:]) if len(cut) else []),
             }
         )
 
     def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        keys, row = unpacked(table.column("keys"), np.uint32)
+        keys, row = unpacked_ascending(table.column("keys"))
         holders, _ = unpacked(table.column("holders"), np.uint8)
         order = np.argsort(keys, kind="stable")
         first = runs(keys[order])
@@ -96,7 +102,7 @@ def _count_shared(rows: DataFrame, count: int, width: int) -> DataFrame:
             {
                 "block": table.column("block"),
                 "bucket": table.column("bucket"),
-                "keys": packed(np.split(keys[back], cut)),
+                "keys": packed_ascending(np.split(keys[back], cut)),
                 "holders": packed(np.split(np.minimum(found[back], 65535).astype(np.uint16), cut)),
             }
         )
@@ -115,12 +121,12 @@ def _candidates(rows: DataFrame, count: int, width: int, percent: int) -> DataFr
 
     def judge(key: tuple[pa.Scalar, ...], table: pa.Table, shared: pa.Table) -> pa.Table:
         gram, owner = _sets(table, width)
-        keys, row = unpacked(shared.column("keys"), np.uint32)
+        keys, row = unpacked_ascending(shared.column("keys"))
         holders, _ = unpacked(shared.column("holders"), np.uint16)
         full = (shared.column("bucket").to_numpy().astype(np.uint64)[row] << np.uint64(32)) | keys
         order = np.argsort(full)
         full, holders = np.append(full[order], np.uint64(2**64 - 1)), np.append(holders[order], 0)
-        mine = (bucket_of(gram, count).astype(np.uint64) << np.uint64(32)) | (gram & _LOW)
+        mine = _place(gram, count)
         at = np.searchsorted(full[:-1], mine)
         frequent = np.where(full[at] == mine, holders[at], 1)
         size = np.bincount(owner, minlength=table.num_rows)
