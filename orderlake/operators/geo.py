@@ -1,22 +1,25 @@
 """Great-circle distances and nearest-site assignment.
 
-Sites (distribution hubs) form a small dimension.  Instead of pairing every
-store with every hub in a join, the hubs are shipped to the tasks as a
-literal array and each store row scans that array in a JVM expression.  The
-array is capped by `SITES_PER_PASS`; a larger site table is processed in
-several passes whose per-pass winners are reduced exactly, so no cap ever
-drops a candidate.
+The nearest site is found through cubes on the unit sphere.  A place meets
+only the sites in its own cube and the 26 around it.  If the best of them is
+nearer than a cube is wide, no site outside can be nearer still.  The other
+places go on with wider cubes, until one cube holds the whole globe.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.files import checkpoint_root
+
 EARTH_RADIUS_KM = 6371.0
-SITES_PER_PASS = 5000
+#: Width of the first cubes as a share of the earth's radius (13 km), and the step to the next.
+FIRST_CUBE, WIDENING = 0.002, 4
+_CUBE, _PLACE = ["cube_x", "cube_y", "cube_z"], ["place_lat", "place_lon"]
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
@@ -27,22 +30,22 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.sqrt(a))
 
 
-def _nearest_in(sites: list[tuple], lat: str, lon: str) -> Column:
-    """(km, id) of the nearest of `sites` [(site_id, lat, lon)] to a point.
+def _in_cubes(df: DataFrame, lat: str, lon: str, width: float) -> DataFrame:
+    """Add the numbers of the cube that each row lies in."""
+    sides = degrees_to_unit_sphere(F.col(lat), F.col(lon))
+    return df.withColumns({name: F.floor((side + 1) / width) for name, side in zip(_CUBE, sides)})
 
-    Ties go to the smaller site id, because the minimum compares the
-    distance first and the id second.
-    """
-    arr = F.array(
-        *[
-            F.struct(F.lit(float(a)).alias("lat"), F.lit(float(o)).alias("lon"), F.lit(int(i)).alias("id"))
-            for i, a, o in sites
-        ]
-    )
-    scored = F.transform(
-        arr, lambda s: F.struct(haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"), s["id"].alias("id"))
-    )
-    return F.array_min(scored)
+
+def _nearest_around(places: DataFrame, sites: DataFrame, width: float) -> DataFrame:
+    """Each place with (km, site) of the nearest site in its cube and the
+    cubes around, NULL if there is none.  Ties go to the smaller site id."""
+    around = _in_cubes(places, *_PLACE, width)
+    for side in _CUBE:
+        around = around.withColumn(side, F.explode(F.array(*[F.col(side) + step for step in (-1, 0, 1)])))
+    met = around.join(_in_cubes(sites, "site_lat", "site_lon", width), _CUBE, "left")
+    km = haversine_km(F.col("place_lat"), F.col("place_lon"), F.col("site_lat"), F.col("site_lon"))
+    best = F.min(F.when(F.col("site").isNotNull(), F.struct(km.alias("km"), "site")))
+    return met.groupBy(*_PLACE).agg(best.alias("best"))
 
 
 def nearest_site(
@@ -50,26 +53,34 @@ def nearest_site(
 ) -> DataFrame:
     """Append `site_id` and `distance_km` of the nearest site to each point.
 
-    Sites are read to the driver in their id order, a table the size of the
-    site dimension; they are scanned in passes of at most `SITES_PER_PASS`
-    and the passes' winners compared exactly.
+    Both are NULL for points without coordinates and where no site has any.
+    Each round's places are checkpointed to the session's shared folder.
     """
-    site_rows = [
-        (r[0], r[1], r[2])
-        for r in sites.select(site_id, site_lat, site_lon)
-        .where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull() & F.col(site_id).isNotNull())
-        .orderBy(site_id)
-        .toLocalIterator()
-    ]
-    if not site_rows:
-        return points.withColumn(site_id, F.lit(None).cast("bigint")).withColumn("distance_km", F.lit(None).cast("double"))
-    passes = [_nearest_in(site_rows[i : i + SITES_PER_PASS], lat, lon) for i in range(0, len(site_rows), SITES_PER_PASS)]
-    best = passes[0] if len(passes) == 1 else F.least(*passes)
-    scored = points.withColumn("__best", best)
-    return scored.select(
-        *points.columns,
-        F.col("__best.id").cast("bigint").alias(site_id),
-        F.col("__best.km").alias("distance_km"),
+    checkpoint_root(points.sparkSession)
+    located = sites.select(
+        F.col(site_id).cast("bigint").alias("site"),
+        F.col(site_lat).cast("double").alias("site_lat"),
+        F.col(site_lon).cast("double").alias("site_lon"),
+    ).dropna()
+    here = [F.col(lat).cast("double"), F.col(lon).cast("double")]
+    open_places = points.select(*[c.alias(n) for c, n in zip(here, _PLACE)]).dropna().distinct()
+    found, width, more = [], FIRST_CUBE, True
+    while more:
+        judged = _nearest_around(open_places, located, width).checkpoint()
+        if width >= 2:  # one cube holds the globe
+            found.append(judged)
+            break
+        # A little less than a cube's width, so that rounding cannot hide a nearer site.
+        reach = 2 * EARTH_RADIUS_KM * math.asin(width / 2) * (1 - 1e-6)
+        settled = F.coalesce(F.col("best.km") < reach, F.lit(False))
+        found.append(judged.where(settled))
+        open_places = judged.where(~settled).select(*_PLACE)
+        more = not open_places.isEmpty()
+        width *= WIDENING
+    nearest = reduce(DataFrame.unionByName, found)
+    same_place = (here[0] == F.col("place_lat")) & (here[1] == F.col("place_lon"))
+    return points.join(nearest, same_place, "left").select(
+        *[points[c] for c in points.columns], F.col("best.site").alias(site_id), F.col("best.km").alias("distance_km")
     )
 
 

@@ -108,10 +108,10 @@ class RankIndex:
         row = inside.agg(F.sum("n").alias("n"), F.min("start").alias("first"), F.max("v").alias("top")).first()
         return row["n"] or 0, row["first"] or 0, row["top"]
 
-    def quantiles(self, probs: list[float], low=None, high=None) -> tuple[int, list[Decimal | None]]:
-        """Exact quantiles of the values in [low, high] (all when unbounded)
-        at 0-based position p*(n-1), interpolating between neighbours."""
-        n, first, _ = (self.total, 0, None) if low is None else self.range_stats(low, high)
+    def quantiles(self, probs: list[float], n: int | None = None, first: int = 0) -> tuple[int, list[Decimal | None]]:
+        """Exact quantiles of the `n` values from rank `first` on (of all by
+        default) at 0-based position p*(n-1), interpolating between neighbours."""
+        n = self.total if n is None else n
         if n == 0:
             return 0, [None for _ in probs]
         positions = [Decimal(str(p)) * (n - 1) for p in probs]

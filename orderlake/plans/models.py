@@ -123,33 +123,30 @@ def order_distances(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return one.join(dist, "order_id").where(F.col("distance_km").isNotNull())
 
 
-def fit_line(df: DataFrame, x: str, y: str) -> tuple[float | None, float | None]:
-    """Ordinary least squares y = a + b*x in one distributed pass.
+def fitted_line(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Ordinary least squares y = start + slope*x, as one struct in one row.
 
     Uses Spark's covariance and variance aggregates, which merge partial
-    results stably instead of summing raw squares.
+    results stably instead of summing raw squares.  Without two different x
+    the line is flat; without any pair its start is NULL.
     """
-    row = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(
-        F.covar_samp(x, y).alias("cov"), F.var_samp(x).alias("var"), F.avg(x).alias("mx"), F.avg(y).alias("my")
-    ).first()
-    if row["var"] in (None, 0.0):
-        return (row["my"], 0.0) if row["my"] is not None else (None, None)
-    b = row["cov"] / row["var"]
-    return row["my"] - b * row["mx"], b
+    spread = F.var_samp(x)
+    slope = F.when(spread > 0, F.covar_samp(x, y) / spread).otherwise(F.lit(0.0))
+    line = F.struct((F.avg(y) - slope * F.avg(x)).alias("start"), slope.alias("slope"))
+    return df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(line.alias("line"))
 
 
 def delivery_cost_regression_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted delivery cost for orders missing one, from a line fitted on
-    delivery distance over orders that have a cost."""
-    rows = order_distances(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "deliveries")).persist()
-    try:
-        a, b = fit_line(rows, "distance_km", "cost")
-    finally:
-        rows.unpersist()
-    predicted = F.lit(a) + F.lit(b) * F.col("distance_km") if a is not None else F.lit(None)
-    return rows.where(F.col("cost").isNull()).select(
-        "order_id", "distance_km", predicted.cast("double").alias("predicted_cost")
-    )
+    delivery distance over orders that have a cost.
+
+    The line is a subquery of the same plan, so both parts share the shuffled
+    orders and deliveries.
+    """
+    rows = order_distances(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "deliveries"))
+    line = fitted_line(rows, "distance_km", "cost").scalar()
+    predicted = line["start"] + line["slope"] * F.col("distance_km")
+    return rows.where(F.col("cost").isNull()).select("order_id", "distance_km", predicted.alias("predicted_cost"))
 
 
 DELIVERY_COST_REGRESSION_IMPUTE_SQL = f"""

@@ -311,28 +311,28 @@ def iqr_trim(df: DataFrame, value: Column, k: float = 1.5) -> dict:
 
     Each round's survivors are the original values inside the intersection
     of all fences so far, so every round asks the same rank index about one
-    value range: one aggregate for the range and one lookup for the
-    quartiles.  Lineage does not grow with the number of rounds.
+    value range: one lookup for the quartiles and one aggregate for the range
+    that they leave.  Lineage does not grow with the number of rounds.
     """
     index = RankIndex(value_counts(df, value))
     try:
         lo = hi = None
         rounds = 0
         factor = Decimal(str(k))
-        n = index.total
+        n, first = index.total, 0
         while True:
-            n, (q1, q3) = index.quantiles([0.25, 0.75], lo, hi)
+            _, (q1, q3) = index.quantiles([0.25, 0.75], n, first)
             if n == 0:
                 return {"rounds": rounds, "kept": 0, "lower_fence": None, "upper_fence": None, "max_kept": None}
             iqr = q3 - q1
             low_fence, high_fence = q1 - factor * iqr, q3 + factor * iqr
             new_lo = low_fence if lo is None else max(lo, low_fence)
             new_hi = high_fence if hi is None else min(hi, high_fence)
-            kept, _, top = index.range_stats(new_lo, new_hi)
+            kept, start, top = index.range_stats(new_lo, new_hi)
             if kept == n:
                 return {"rounds": rounds, "kept": n, "lower_fence": low_fence, "upper_fence": high_fence, "max_kept": top}
             rounds += 1
-            lo, hi = new_lo, new_hi
+            lo, hi, n, first = new_lo, new_hi, kept, start
     finally:
         index.close()
 

@@ -1,10 +1,9 @@
 """Validation jobs: conflicting store records, orders without a known store,
 payment or delivery, and cancellation rates.
 
-Referential checks are anti-joins on integer ids, computed on distinct ids
-from both sides, so the shuffle carries one row per id rather than one per
-order line, and a store that holds a large share of all orders is already
-collapsed before the join.
+Referential checks are anti-joins on integer ids against distinct ids.  Where
+only order ids are asked for, the orders' side is distinct too, so the shuffle
+carries one row per id rather than one per order line.
 """
 
 from __future__ import annotations
@@ -50,17 +49,13 @@ HAVING count(DISTINCT (coalesce(name, chr(0)) || '|' || coalesce(CAST(hub_id AS
 def unknown_store_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Order rows whose integer store id is NULL or matches no store.
 
-    The unknown ids are found first from distinct ids on both sides; order
-    rows are then matched against that short list, which Spark broadcasts
-    when its measured size allows, so order rows of known stores (a hot
-    store included) never need to be shuffled.
+    One anti-join to the distinct store ids, which also keeps NULL ids, so
+    orders are read once.  Spark broadcasts the store ids when their measured
+    size allows; otherwise adaptive execution splits a hot store's orders.
     """
     known = stores.select(T.whole_number("store_id").alias("sid")).where(F.col("sid").isNotNull()).distinct()
     typed = orders.select("order_id", "store_id", T.whole_number("store_id").alias("sid"))
-    order_sids = typed.select("sid").where(F.col("sid").isNotNull()).distinct()
-    unknown = order_sids.join(known, "sid", "left_anti")
-    rejected = typed.join(unknown, "sid", "left_semi").unionByName(typed.where(F.col("sid").isNull()))
-    return rejected.select(
+    return typed.join(known, "sid", "left_anti").select(
         "order_id", "store_id",
         F.when(F.col("sid").isNull(), F.lit("NO_STORE_ID")).otherwise(F.lit("UNKNOWN_STORE")).alias("reason"),
     )

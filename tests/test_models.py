@@ -16,23 +16,21 @@ def test_store_nearest_hub_matches_sql(spark, data_root, folder):
     assert_same_rows(G.store_nearest_hub(spark, d), G.STORE_NEAREST_HUB_SQL, d)
 
 
-def test_nearest_site_passes_agree(spark, monkeypatch):
+def test_nearest_site_equals_comparing_all(spark):
     from orderlake.operators import geo
 
-    # Made-up coordinates for points and sites.
-    pts = spark.createDataFrame([(1, -23.5, -46.6), (2, -30.0, -51.2), (3, 0.0, 0.0)], "id long, lat double, lon double")
-    sites = spark.createDataFrame(
-        [(i, -35.0 + i * 0.7, -60.0 + i * 0.9) for i in range(1, 40)], "site long, slat double, slon double"
-    )
-    whole = {r["id"]: (r["site"], r["distance_km"]) for r in geo.nearest_site(pts, sites, "lat", "lon", "site", "slat", "slon").collect()}
-    monkeypatch.setattr(geo, "SITES_PER_PASS", 7)
-    split = {r["id"]: (r["site"], r["distance_km"]) for r in geo.nearest_site(pts, sites, "lat", "lon", "site", "slat", "slon").collect()}
-    assert whole == split
-    brute = {}
-    for pid, la, lo in [(1, -23.5, -46.6), (2, -30.0, -51.2), (3, 0.0, 0.0)]:
-        brute[pid] = min((km_between(la, lo, -35.0 + i * 0.7, -60.0 + i * 0.9), i) for i in range(1, 40))[::-1]
-    for pid in brute:
-        assert whole[pid][0] == brute[pid][0] and math.isclose(whole[pid][1], brute[pid][1], rel_tol=1e-9)
+    # Made-up coordinates: near, far and repeated points, both poles, the date line, and a point without a place.
+    points = [(1, -23.5, -46.6), (2, -30.0, -51.2), (3, 0.0, 0.0), (4, 0.0, 0.0), (5, 90.0, 0.0), (6, -90.0, 9.0), (7, 10.0, 179.9), (8, None, 1.0)]
+    places = [(i, -35.0 + i * 0.7, -60.0 + i * 0.9) for i in range(1, 40)] + [(90, 10.0, -179.9), (91, 10.0, -179.9), (92, None, 0.0)]
+    sites = spark.createDataFrame(places, "site long, slat double, slon double")
+    df = spark.createDataFrame(points, "id long, lat double, lon double")
+    found = {r["id"]: (r["site"], r["distance_km"]) for r in geo.nearest_site(df, sites, "lat", "lon", "site", "slat", "slon").collect()}
+    assert found.pop(8) == (None, None) and len(found) == 7
+    for i, lat, lon in points[:-1]:
+        km, site = min((km_between(lat, lon, la, lo), s) for s, la, lo in places if la is not None)
+        assert found[i][0] == site and math.isclose(found[i][1], km, rel_tol=1e-9)
+    none = geo.nearest_site(df, sites.limit(0), "lat", "lon", "site", "slat", "slon").collect()
+    assert len(none) == 8 and all(r["site"] is None for r in none)
 
 
 def test_store_zones_assign_nearest_centre(spark, data_root):
@@ -58,6 +56,13 @@ def test_regression_impute_matches_sql(spark, data_root, folder):
     assert_same_rows(M.delivery_cost_regression_impute(spark, d), M.DELIVERY_COST_REGRESSION_IMPUTE_SQL, d)
 
 
+def test_regression_impute_shares_the_shuffled_orders(spark, sf001):
+    found = M.delivery_cost_regression_impute(spark, sf001)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+
+
 def test_cancellation_model_beats_chance_on_held_out_orders(spark, data_root):
     row = M.cancellation_model(spark, str(data_root / "sf0.1")).first()
     assert row["train_orders"] > 0 and row["test_orders"] > 0
