@@ -79,7 +79,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     The payload is the page in UTF-8; NULL is empty.  Of pages with equal
     payloads of at least `least_bytes` bytes the smallest id becomes the
-    response and the others revisit it.  Ids are distinct.
+    response and the others revisit it.  Rows that repeat an id give a record
+    each, and an id never revisits itself.
     """
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
@@ -87,9 +88,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary").alias("payload"),
     ).where("id IS NOT NULL")
     # Only ids and digests are grouped: a page that fills a third of the crawl moves no payloads.
-    marks = rows.where(F.length("payload") >= least_bytes).select("id", F.unhex(F.sha2("payload", 256)).alias("mark"))
+    rows = rows.withColumn("mark", F.unhex(F.sha2("payload", 256)))
+    marks = rows.where(F.length("payload") >= least_bytes).select("id", "mark")
     first = marks.groupBy("mark").agg(F.min("id").alias("refers_to"), F.max("id").alias("last")).where("refers_to < last")
-    revisits = marks.join(first, "mark").where("id > refers_to").select("id", "refers_to")
+    revisits = marks.join(first.drop("last"), "mark").where("id > refers_to").distinct()
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for held in _in_groups(members, len):
                 yield pa.record_batch({"value": pa.array(held, pa.binary())})
 
-    members = rows.join(revisits, "id", "left").mapInArrow(records, "value binary")
+    members = rows.join(revisits, ["id", "mark"], "left").mapInArrow(records, "value binary")
     sink = members.select(F.col("value").cast("string").alias("value")).write.option("encoding", "ISO-8859-1")
     sink.option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(folder)
 

@@ -26,6 +26,14 @@ def test_round_trip(spark, least_bytes):
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(body), b32encode(sha1(body).digest()).decode())
 
 
+def test_repeated_rows_give_a_record_each(spark):
+    folder = shared_folder(spark, "archives")
+    rows = [(1, "u", "a"), (1, "u", "a"), (2, "u", "a"), (2, "u", "a"), (2, "u", "b"), (0, "u", "b")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = sorted((r.id, r.refers_to if r.refers_to is not None else -1) for r in read_archives(spark, folder).collect())
+    assert found == [(0, -1), (1, -1), (1, -1), (2, 0), (2, 1), (2, 1)]
+
+
 def test_files_are_plain_gzip_and_damage_is_noticed(spark):
     folder = shared_folder(spark, "archives")
     write_archives(spark.createDataFrame(PAGES[:1], "page_id long, url string, html string").coalesce(1), folder)
