@@ -53,7 +53,7 @@ def following(docs: DataFrame) -> DataFrame:
     Ids are ordered in ranges, and only each range's first id is looked up
     beyond it, so no task sees all ids.
     """
-    ranged = kept(docs.select("id").repartitionByRange("id").withColumn("range", F.spark_partition_id()))
+    ranged = kept(docs.select("id").distinct().repartitionByRange("id").withColumn("range", F.spark_partition_id()))
     heads = ranged.groupBy("range").agg(F.min("id").alias("head"))
     beyond = heads.select("range", F.lead("head").over(Window.orderBy("range")).alias("beyond"), F.min("head").over(Window.partitionBy()).alias("start"))
     inner = F.lead("id").over(Window.partitionBy("range").orderBy("id"))
@@ -67,10 +67,12 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     by as many from the beginning of the next text in id order (or all it
     has).  Rows: id, chars, edited (the edited text), fingerprint and
     edited_fingerprint (binary), near_edited and near_next (0 to 1).  A NULL
-    text counts as empty.  Rows without an id are left out; ids are distinct.
+    text counts as empty.  Rows without an id are left out.  Rows that repeat an
+    id give a result each; if the next id has several texts, the one whose
+    beginning sorts first is taken.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("id IS NOT NULL")
-    taken = rows.select("id", F.floor(F.length("text") / 4).alias("taken"))
+    taken = rows.groupBy("id").agg(F.floor(F.max(F.length("text")) / 4).alias("taken"))
     follow = following(rows).join(taken, "id").select(F.col("id").alias("before"), F.col("follower").alias("id"), "taken")
 
     def lend(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -79,7 +81,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.record_batch({"id": batch.column("before"), "head": batch.column("head"), "next_mark": mark})
 
     heads = rows.join(follow, "id").select("before", "text", F.expr("substring(text, 1, int(taken))").alias("head"))
-    lent = heads.mapInArrow(lend, "id long, head string, next_mark binary")
+    lent = heads.mapInArrow(lend, "id long, head string, next_mark binary").groupBy("id").agg(F.min(F.struct("head", "next_mark")).alias("lent")).select("id", "lent.*")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +101,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     chars = F.length("text").cast("long")
     stays = F.expr("substring(text, 1, length(text) - int(floor(length(text) / 4)))")
-    both = rows.join(lent, "id").select("id", "text", chars.alias("chars"), F.concat(stays, "head").alias("edited"), "next_mark")
+    both = rows.join(lent, "id").select("id", "text", chars.alias("chars"), F.concat(stays, F.expr("substring(head, 1, int(floor(length(text) / 4)))")).alias("edited"), "next_mark")
     return both.mapInArrow(compare, "id long, chars long, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
 
 

@@ -27,6 +27,12 @@ def test_single_document_follows_itself(spark):
     assert edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_repeated_rows_give_a_result_each(spark):
+    rows = [(1, "abcdefgh"), (1, "abcdefgh"), (1, "mnop"), (2, "wxyz"), (2, "wxyz"), (2, "stuv")]
+    found = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.edited) for r in found) == [(1, "abcdefst"), (1, "abcdefst"), (1, "mnos"), (2, "stua"), (2, "wxya"), (2, "wxya")]
+
+
 def test_likeness_estimates_jaccard():
     words = [f"w{i}" for i in range(2000)]
     a, b = signatures(pa.array([" ".join(words)])), signatures(pa.array([" ".join(words[:1500] + ["other"] * 5 + words[3000:])]))
