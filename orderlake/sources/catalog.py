@@ -46,6 +46,29 @@ def _described(spark: SparkSession, name: str, entry: str) -> str:
     return rows[-1]["data_type"]
 
 
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a table; none if it does not exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+
+
+# Where a stream that appends to a table keeps its progress.
+CHECKPOINT = "orderlake.checkpoint"
+
+
+def record_checkpoint(spark: SparkSession, name: str, checkpoint: str) -> None:
+    """Note on a table that a stream appends to it, with its progress in `checkpoint`."""
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ('{CHECKPOINT}' = '{checkpoint}')")
+
+
+def _refuse_streamed(spark: SparkSession, name: str) -> None:
+    """Readers of a table that a stream appends to see only the files in the
+    stream's log, so rows written in another way would be lost."""
+    if CHECKPOINT in properties(spark, name):
+        raise ValueError(f"a stream appends to {name}; write to another table, or drop this one first")
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -60,9 +83,10 @@ def write_table(
     was.  With the same columns and format the table is then switched to the
     folder in one catalog operation.  Otherwise its catalog entry is created
     anew over the finished files.  Returns the table as stored, read back
-    from the catalog.
+    from the catalog.  A table that a stream appends to is refused.
     """
     spark = df.sparkSession
+    _refuse_streamed(spark, name)
     if "." in name:
         create_layer(spark, name.split(".")[0])
     if not spark.catalog.tableExists(name):
@@ -130,8 +154,10 @@ def append_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFra
 
     The source may read the table itself: Spark materialises the scan before
     the new files are committed, so the rows are appended exactly once.
+    A table that a stream appends to is refused.
     """
     spark = df.sparkSession
+    _refuse_streamed(spark, name)
     if "." in name:
         create_layer(spark, name.split(".")[0])
     df.write.format(fmt).mode("append").saveAsTable(name)
@@ -143,9 +169,11 @@ def append_widening(df: DataFrame, name: str) -> DataFrame:
 
     New columns are added to the table first (existing rows read them as
     NULL); the batch is then aligned to the widened schema by name and
-    appended.  Columns the batch lacks are written as NULL.
+    appended.  Columns the batch lacks are written as NULL.  A table that a
+    stream appends to is refused.
     """
     spark = df.sparkSession
+    _refuse_streamed(spark, name)
     target = spark.table(name)
     existing = {f.name.lower(): f for f in target.schema.fields}
     new_fields = [f for f in df.schema.fields if f.name.lower() not in existing]
@@ -274,7 +302,7 @@ def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
     ran.
     """
     spark = updates.sparkSession
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    props = properties(spark, name)
     keys = props["orderlake.keys"].split(",")
     buckets = int(props["orderlake.buckets"])
     incoming = updates.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets)).persist()

@@ -3,8 +3,11 @@ restart in between."""
 
 from collections import Counter
 
+import pytest
 
+from orderlake.plans.layers import ingest_exports
 from orderlake.schema import RAW_ORDER_COLUMNS, RAW_ORDERS_SCHEMA
+from orderlake.sources import catalog
 from orderlake.sources.csv import write_csv
 from orderlake.streaming import jobs
 
@@ -42,6 +45,31 @@ def test_landing_is_exactly_once_across_restarts(spark, tmp_path):
     assert got == Counter({"1": 3, "2": 1, "3": 1, "4": 1})
 
 
+def test_landing_continues_by_the_table_name_alone(spark, tmp_path):
+    inbox, table = str(tmp_path / "inbox"), "bronze.stream_named_orders"
+    _arrive(spark, inbox, "a", FIRST)
+    with pytest.raises(ValueError, match="name one"):
+        jobs.land_orders(spark, f"{inbox}/*", table)
+    jobs.run(jobs.land_orders(spark, f"{inbox}/*", table, str(tmp_path / "ck")))
+    _arrive(spark, inbox, "b", SECOND)
+    with pytest.raises(ValueError, match="continues from"):
+        jobs.land_orders(spark, f"{inbox}/*", table, str(tmp_path / "other"))
+    jobs.run(jobs.land_orders(spark, f"{inbox}/*", table))
+    assert spark.table(table).count() == len(FIRST) + len(SECOND)
+    for write in (catalog.append_table, catalog.append_widening, catalog.write_table):
+        with pytest.raises(ValueError, match="a stream appends"):
+            write(_orders(spark, FIRST), table)
+
+
+def test_values_with_line_breaks_survive(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    _arrive(spark, inbox, "a", [("1", "7", "10\n00", "3/5/2022 1:00:00 PM")])
+    jobs.run(jobs.land_orders(spark, f"{inbox}/*", "bronze.stream_broken_lines", str(tmp_path / "ck"), multiline=True))
+    ingest_exports(spark, {"broken_lines": f"{inbox}/a"}, multiline=True)
+    for table in ("bronze.stream_broken_lines", "bronze.broken_lines"):
+        assert [r["order_amount"] for r in spark.table(table).collect()] == ["10\n00"]
+
+
 def test_dedup_and_store_totals(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     _arrive(spark, inbox, "a", FIRST)
