@@ -58,7 +58,8 @@ class RankIndex:
     and the bucket's offset is added from a table with one row per bucket.
     The index is kept (persisted) until `close`, so every later question --
     the value at a rank, or how many values fall in a range -- is a single
-    filter or aggregate over it.
+    filter or aggregate over it.  A NULL value comes first; further columns of
+    the pairs stay.
     """
 
     def __init__(self, counts: DataFrame):
@@ -77,7 +78,7 @@ class RankIndex:
         # One row per bucket: bounded by the bucket count.
         offset_df = spark.createDataFrame(offsets, "b int, offset long")
         indexed = local.join(F.broadcast(offset_df), "b").select(
-            "v", "n", (F.col("start") + F.col("offset")).alias("start")
+            *counts.columns, (F.col("start") + F.col("offset")).alias("start")
         )
         self.index = indexed.persist()
         self.index.count()
@@ -127,6 +128,19 @@ class RankIndex:
             out.append(a + (h - lo) * (b - a))
         return n, out
 
+    def tiles(self, tiles: int) -> DataFrame:
+        """The pairs with `ntile`, of equal-count tiles, and the places `low` to
+        `high` (exclusive) that they take in it.  Pairs across an edge come
+        once for each tile."""
+        size, larger = divmod(self.total, tiles)
+        edges = [t * size + min(t, larger) for t in range(tiles + 1)]
+        end = F.col("start") + F.col("n")
+        places = [
+            F.struct(F.lit(t + 1).alias("ntile"), F.greatest("start", F.lit(a)).alias("low"), F.least(end, F.lit(b)).alias("high"))
+            for t, (a, b) in enumerate(zip(edges, edges[1:]))
+        ]
+        return self.index.select("*", F.inline(F.array(*places))).where("low < high")
+
     def close(self) -> None:
         """Release the kept index."""
         self.index.unpersist()

@@ -285,14 +285,26 @@ FROM raw_orders
 
 
 def quartile_profile(spark: SparkSession, data_dir: str, tiles: int = 4) -> DataFrame:
-    """Min, max, mean and order count of amount per quartile tile."""
-    rows = _orders(spark, data_dir).select("order_id", T.decimal_number("order_amount").alias("amount"))
-    tiled = global_ntile(rows, [F.col("amount").asc_nulls_first()], tiles)
-    return tiled.groupBy("ntile").agg(
-        F.min("amount").cast("double").alias("lower_bound"),
-        F.max("amount").cast("double").alias("upper_bound"),
-        F.avg("amount").cast("double").alias("mean_amount"),
-        F.count("order_id").alias("orders"),
+    """Min, max, mean and order count of amount per quartile tile.
+
+    Only distinct amounts with their counts are sorted.  Of rows with equal
+    amounts, those without an order id come last.
+    """
+    amounts = _orders(spark, data_dir).groupBy(T.decimal_number("order_amount").alias("v"))
+    index = RankIndex(amounts.agg(F.count(F.lit(1)).alias("n"), F.count("order_id").alias("named")))
+    try:
+        named = F.greatest(F.lit(0), F.least("high", F.col("start") + F.col("named")) - F.col("low"))
+        rows = F.when(F.col("v").isNotNull(), F.col("high") - F.col("low"))
+        found = index.tiles(tiles).groupBy("ntile").agg(
+            F.min("v").cast("double"),
+            F.max("v").cast("double"),
+            F.sum(F.col("v").cast("double") * rows) / F.sum(rows),
+            F.sum(named),
+        ).collect()
+    finally:
+        index.close()
+    return spark.createDataFrame(
+        found, "ntile int, lower_bound double, upper_bound double, mean_amount double, orders long"
     )
 
 

@@ -122,6 +122,19 @@ def test_quartile_tiles(orders):
     assert [r["order_id"] for r in first] == ["10"]
 
 
+def test_quartile_profile(spark, orders, tmp_path):
+    from orderlake.plans.profiles import quartile_profile
+
+    orders.write.parquet(str(tmp_path / "raw_orders.parquet"))
+    got = {r[0]: tuple(r[1:]) for r in quartile_profile(spark, str(tmp_path)).collect()}
+    assert {t: (low, high, round(mean, 4), n) for t, (low, high, mean, n) in got.items()} == {
+        1: (0.0, 30.0, 16.6667, 4),
+        2: (40.0, 99.9, 62.475, 4),
+        3: (99.9, 100.5, 100.1, 3),
+        4: (100.5, 1234567.89, 414889.4633, 3),
+    }
+
+
 def test_duplicate_summary(orders):
     from orderlake.plans.profiles import duplicate_counts_of
 
