@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.lattice import Vocabulary, distinct_segments, vocabulary_file
+from orderlake.llm.lattice import Vocabulary, distinct_segments, forward_sums, vocabulary_file
 from orderlake.llm.words import in_chunks
 
 CHUNK = 1 << 20
@@ -68,14 +68,9 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
 def log_likelihoods(texts: pa.Array, vocabulary: Vocabulary, probability: np.ndarray) -> np.ndarray:
     """Log-probability of each text under each column of piece probabilities."""
     segments = distinct_segments(texts)
-    forward = np.zeros((len(segments.data) + len(segments.bounds), probability.shape[1]))
-    # A segment has one more place than bytes: its end.
-    shift = np.repeat(np.arange(len(segments.bounds) - 1), np.diff(segments.bounds))
-    forward[segments.bounds[:-1] + np.arange(len(segments.bounds) - 1)] = 1
-    for start, length, piece in vocabulary.matches(segments):
-        place = start + shift[start]
-        forward[place + length] += forward[place] * probability[piece]
-    ends = np.log(forward[segments.bounds[1:] + np.arange(len(segments.bounds) - 1)])
+    cuts = vocabulary.cuts(segments)
+    forward, scale, block = forward_sums(cuts, probability)
+    ends = np.log(forward[cuts.end]) + scale[block[cuts.end]]
     return np.stack([np.bincount(segments.word_text, ends[segments.word_segment, k], minlength=len(texts)) for k in range(probability.shape[1])], axis=1)
 
 

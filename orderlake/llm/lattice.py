@@ -1,15 +1,14 @@
 """A fixed public vocabulary as byte strings, and all its matches inside many words at once.
 
-Segments are words with one leading space, as the vocabulary writes them.
-Words over `LONGEST` bytes are cut into stretches of that size, which no piece
-crosses, so that a word's probability stays within a double's range.  Every
-single byte is a piece, so every word has at least one segmentation.
+Segments are whole words with one leading space, as the vocabulary writes
+them.  Every single byte is a piece, so every word has at least one
+segmentation.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +16,12 @@ import pyarrow as pa
 
 from orderlake.llm.words import mixed, text_bytes, word_bounds
 
-LONGEST = 32
+#: Sums are scaled anew after so many bytes, so that those of long segments stay within a double's range.
+RESCALED = 16
 _BASE, _SLOTS = 0x9E3779B97F4A7C17, 20
 _VALUE = mixed(np.arange(256, dtype=np.uint64), 11)
+#: Few pieces have more bytes; they are looked up only where their first bytes match.
+_MOST = 16
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -40,23 +42,17 @@ def distinct_segments(texts: pa.Array) -> Segments:
     """All words of the texts as numbers of distinct segments."""
     data, bounds = text_bytes(texts)
     start, end = word_bounds(data, bounds)
-    parts = -(-(end - start) // LONGEST)
-    word = np.repeat(np.arange(len(start)), parts)
-    nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = start[word] + nth * LONGEST
-    stop = np.minimum(begin + LONGEST, end[word])
-    lead = (nth == 0).astype(np.int64)
     total = np.zeros(len(data) + 1, np.uint64)
     power, inverse = _powers(len(data) + 1)
     np.cumsum(_VALUE[data] * power[: len(data)], out=total[1:])
-    hashed = mixed((total[stop] - total[begin]) * inverse[begin]) ^ lead.astype(np.uint64)
+    hashed = mixed((total[end] - total[start]) * inverse[start])
     _, at, same = np.unique(hashed, return_index=True, return_inverse=True)
-    size = (stop - begin + lead)[at]
+    size = (end - start + 1)[at]
     edges = np.concatenate([[0], np.cumsum(size)])
-    source = np.repeat((begin - lead)[at] - edges[:-1], size) + np.arange(edges[-1])
+    source = np.repeat(start[at] - 1 - edges[:-1], size) + np.arange(edges[-1])
     out = data[np.maximum(source, 0)] if len(data) else data
-    out[edges[:-1][lead[at] == 1]] = 32
-    return Segments(out, edges, same, np.searchsorted(bounds, start, side="right")[word] - 1)
+    out[edges[:-1]] = 32
+    return Segments(out, edges, same, np.searchsorted(bounds, start, side="right") - 1)
 
 
 _held = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -71,6 +67,25 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _held[0], _held[1]
 
 
+def _hashes(pieces: Collection[bytes]) -> np.ndarray:
+    power, _ = _powers(64)
+    return mixed(np.array([int((_VALUE[list(p)] * power[: len(p)]).sum()) for p in pieces], np.uint64))
+
+
+class Cuts(NamedTuple):
+    """All matches of pieces, from place to place; those that start `n` bytes into their segment are first[n] to first[n + 1].
+
+    A segment has a place before each of its bytes and one at its end.
+    """
+
+    origin: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+    first: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+
+
 class Vocabulary:
     """Pieces by number, found by the hash of their bytes."""
 
@@ -89,11 +104,10 @@ class Vocabulary:
                 pieces[model.id_to_piece(i).replace("▁", " ").encode()] = i
         self.text = dict(sorted((i, p) for p, i in pieces.items()))
         self.text |= {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) for i in range(self.size) if model.is_byte(i)}
-        pieces = {p: i for p, i in pieces.items() if len(p) <= 16 and b" " not in p[1:]}
+        pieces = {p: i for p, i in pieces.items() if b" " not in p[1:]}
         self.longest = max(map(len, pieces))
-        power, _ = _powers(64)
-        value = np.array([int((_VALUE[list(p)] * power[: len(p)]).sum()) for p in pieces], np.uint64)
-        self.hashes, self.ids = mixed(value), np.array(list(pieces.values()), np.int32)
+        self.hashes, self.ids = _hashes(pieces), np.array(list(pieces.values()), np.int32)
+        self.long = _hashes({p[:_MOST] for p in pieces if len(p) > _MOST})
         self.slots = np.full(1 << _SLOTS, -1, np.int32)
         self.next = np.full(len(pieces), -1, np.int32)
         for i, slot in enumerate((self.hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)):
@@ -114,23 +128,57 @@ class Vocabulary:
             open_, entry = open_[more], entry[more]
         return (np.concatenate(found), np.concatenate(ids)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
 
-    def matches(self, segments: Segments) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """(start, length, piece): all matches, those that start earlier in their segment first.
-
-        Within one yielded group no two matches end in the same place.
-        """
+    def cuts(self, segments: Segments) -> Cuts:
         data, bounds = segments.data, segments.bounds
         power, inverse = _powers(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUE[data] * power[: len(data)], out=total[1:])
         size = np.diff(bounds)
-        by_size = np.argsort(-size, kind="stable")
-        first, size = bounds[:-1][by_size], size[by_size]
-        for offset in range(size[0] if len(size) else 0):
-            for length in range(1, self.longest + 1):
-                start = first[: np.searchsorted(-size, -(offset + length), side="right")] + offset
-                if not len(start):
-                    break
-                hit, ids = self._find(mixed((total[start + length] - total[start]) * inverse[start]))
-                if len(hit):
-                    yield start[hit], length, ids
+        number = np.repeat(np.arange(len(size)), size)
+        start, room = np.arange(len(data)), bounds[1:][number] - np.arange(len(data))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
+        for length in range(1, self.longest + 1):
+            start = start[room[start] >= length]
+            hashed = mixed((total[start + length] - total[start]) * inverse[start])
+            hit, ids = self._find(hashed)
+            found.append((start[hit], np.full(len(hit), length), ids))
+            if length == _MOST:
+                start = start[np.isin(hashed, self.long)]
+        start, length, piece = (np.concatenate(x) for x in zip(*found))
+        most = int(size.max(initial=0))
+        offset = (start - bounds[number[start]]).astype(np.uint16 if most < 1 << 16 else np.int64)
+        order = np.argsort(offset, kind="stable")
+        origin = (start + number[start])[order]
+        first = np.concatenate([[0], np.cumsum(np.bincount(offset, minlength=most))])
+        return Cuts(origin, origin + length[order], piece[order], first, bounds[:-1] + np.arange(len(size)), bounds[1:] + np.arange(len(size)))
+
+
+def forward_sums(cuts: Cuts, probability: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of all ways from a segment's begin to each place together, as (sum, scale, block).
+
+    The logarithm at a place is log(sum[place]) + scale[block[place]].  With a
+    row of probabilities for each piece, each column has its own sums.
+    """
+    size = cuts.end - cuts.begin
+    blocks = size // RESCALED + 1
+    base = np.cumsum(blocks) - blocks
+    inside = np.arange(len(size) + size.sum()) - np.repeat(cuts.begin, size + 1)
+    block = np.repeat(base, size + 1) + inside // RESCALED
+    total = np.zeros((len(inside), *probability.shape[1:]))
+    scale = np.zeros((blocks.sum(), *probability.shape[1:]))
+    total[cuts.begin] = 1
+    reach = np.arange((cuts.target - cuts.origin).max(initial=0))
+    long = np.flatnonzero(size >= RESCALED)
+    for offset in range(len(cuts.first)):
+        if offset and offset % RESCALED == 0:
+            long = long[size[long] >= offset]
+            here = cuts.begin[long] + offset
+            by = np.where(total[here] > 0, total[here], 1)
+            # Places beyond a segment's end stand for the end, which gets the same value each time.
+            ahead = np.minimum(here[:, None] + reach, cuts.end[long][:, None])
+            total[ahead] = total[ahead] / by[:, None]
+            scale[block[here]] = scale[block[here] - 1] + np.log(by)
+        if offset + 1 < len(cuts.first):
+            now = slice(cuts.first[offset], cuts.first[offset + 1])
+            total[cuts.target[now]] += total[cuts.origin[now]] * probability[cuts.piece[now]]
+    return total, scale, block

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.lattice import Vocabulary, distinct_segments, vocabulary_file
+from orderlake.llm.lattice import Vocabulary, distinct_segments, forward_sums, vocabulary_file
 from orderlake.llm.words import in_chunks, mixed
 
 CHUNK = 1 << 20
@@ -50,21 +50,13 @@ class _Lattice(NamedTuple):
 
 
 def _lattice(segments, vocabulary: Vocabulary, probability: np.ndarray) -> _Lattice:
-    count = len(segments.bounds) - 1
-    shift = np.repeat(np.arange(count), np.diff(segments.bounds))
-    begin, end = segments.bounds[:-1] + np.arange(count), segments.bounds[1:] + np.arange(count)
-    forward = np.zeros(len(segments.data) + count + 1)
-    forward[begin] = 1
-    groups = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
-    for start, length, piece in vocabulary.matches(segments):
-        place = start + shift[start]
-        forward[place + length] += forward[place] * probability[piece]
-        groups.append((place, place + length, piece))
-    origin, target, piece = (np.concatenate(x) for x in zip(*groups))
-    share = forward[origin] * probability[piece] / forward[target]
+    cuts = vocabulary.cuts(segments)
+    origin, target, piece = cuts.origin, cuts.target, cuts.piece
+    forward, scale, block = forward_sums(cuts, probability)
+    share = forward[origin] * probability[piece] / forward[target] * np.exp(scale[block[origin]] - scale[block[target]])
     # One integer sorts by place, then share, then length, so that equal shares have an order too.
     order = np.argsort((target << 25) | ((1 - share) * 0xFFFFF).astype(np.int64).clip(0) << 5 | (target - origin))
-    return _Lattice(np.concatenate([[0], np.cumsum(np.bincount(target, minlength=len(forward)))]), origin[order], piece[order], share[order], begin, end)
+    return _Lattice(np.concatenate([[0], np.cumsum(np.bincount(target, minlength=len(forward)))]), origin[order], piece[order], share[order], cuts.begin, cuts.end)
 
 
 def _uniform(*parts: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Sampled segmentations: exact round trips, distinctness, and the distribution they are drawn from."""
 
+import math
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from made_up import texts
+from orderlake.llm.language import log_likelihoods
 from orderlake.llm.lattice import Vocabulary, vocabulary_file
 from orderlake.llm.segmentation import decoded, rank_probabilities, sampled, sampled_segmentations
 
@@ -43,3 +45,20 @@ def test_distribution_equals_sampling_without_replacement(k):
         assert weighted[way] == pytest.approx(p, abs=0.02 + 0.1 * p)
     for (a, b), n in second.items():
         assert n / rows == pytest.approx(share[a] * share[b] / (1 - share[a]), abs=0.015)
+
+
+def test_long_words_stay_whole():
+    vocabulary = Vocabulary(vocabulary_file())
+    probability = rank_probabilities(vocabulary)
+    unspaced = pa.array(["日本人中国" * 40])
+    _, _, pieces, *_ = next(sampled(unspaced, np.arange(1), vocabulary, probability, 1))
+    assert pieces.min() >= vocabulary.first_merge
+
+    word = "https://example.org/" + "становништво/abc" * 60
+    known = {vocabulary.text[i]: math.log(probability[i]) for i in sorted(vocabulary.text)}
+    spelled = b" " + word.encode()
+    sums = [0.0]
+    for end in range(1, len(spelled) + 1):
+        ways = [sums[start] + known[spelled[start:end]] for start in range(max(0, end - 32), end) if spelled[start:end] in known]
+        sums.append(max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways)))
+    assert log_likelihoods(pa.array([word]), vocabulary, probability[:, None])[0, 0] == pytest.approx(sums[-1])
