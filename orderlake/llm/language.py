@@ -67,7 +67,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
 
 def log_likelihoods(texts: pa.Array, vocabulary: Vocabulary, probability: np.ndarray) -> np.ndarray:
     """Log-probability of each text under each column of piece probabilities."""
-    segments = distinct_segments(texts)
+    segments = distinct_segments(texts, blanks=False)
     cuts = vocabulary.cuts(segments)
     forward, scale, block = forward_sums(cuts, probability)
     ends = np.log(forward[cuts.end]) + scale[block[cuts.end]]

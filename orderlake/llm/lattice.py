@@ -1,8 +1,9 @@
 """A fixed public vocabulary as byte strings, and all its matches inside many words at once.
 
-Segments are whole words with one leading space, as the vocabulary writes
-them.  Every single byte is a piece, so every word has at least one
-segmentation.
+Segments are whole words with the spaces before them, as the vocabulary writes
+them, and single tabs and line breaks, which only byte pieces spell.  Together
+they are the whole text after one more space.  Every single byte is a piece, so
+every segment has at least one segmentation.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from orderlake.llm.words import mixed, text_bytes, word_bounds
 RESCALED = 16
 _BASE, _SLOTS = 0x9E3779B97F4A7C17, 20
 _VALUE = mixed(np.arange(256, dtype=np.uint64), 11)
+#: Tab, newline, vertical tab and form feed are in no longer piece.
+_ALONE = np.isin(np.arange(256), range(0x09, 0x0D))
 #: Few pieces have more bytes; they are looked up only where their first bytes match.
 _MOST = 16
 
@@ -30,7 +33,7 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 
 class Segments(NamedTuple):
-    """Distinct segments one after the other, and where each word's segments are."""
+    """Distinct segments one after the other, and for each segment of the texts its number and its text's."""
 
     data: np.ndarray
     bounds: np.ndarray
@@ -38,21 +41,35 @@ class Segments(NamedTuple):
     word_text: np.ndarray
 
 
-def distinct_segments(texts: pa.Array) -> Segments:
-    """All words of the texts as numbers of distinct segments."""
+def distinct_segments(texts: pa.Array, blanks: bool = True) -> Segments:
+    """The texts, each that is not empty after one more space, as numbers of distinct segments.
+
+    Without `blanks` only their words count, each after a single space.
+    """
     data, bounds = text_bytes(texts)
-    start, end = word_bounds(data, bounds)
+    filled = np.diff(bounds) > 0
+    data = np.insert(data, bounds[:-1][filled], 32)
+    bounds = bounds + np.concatenate([[0], np.cumsum(filled)])
+    if blanks:
+        space, alone = data == 32, _ALONE[data]
+        opens = space | alone
+        opens[1:] = alone[1:] | alone[:-1] | (space[1:] & ~space[:-1])
+        opens[bounds[:-1][filled]] = True
+        start = np.flatnonzero(opens)
+        end = np.append(start, len(data))[1:]
+    else:
+        start, end = word_bounds(data, bounds)
+        start -= 1
+        data[start] = 32
     total = np.zeros(len(data) + 1, np.uint64)
     power, inverse = _powers(len(data) + 1)
     np.cumsum(_VALUE[data] * power[: len(data)], out=total[1:])
     hashed = mixed((total[end] - total[start]) * inverse[start])
     _, at, same = np.unique(hashed, return_index=True, return_inverse=True)
-    size = (end - start + 1)[at]
+    size = (end - start)[at]
     edges = np.concatenate([[0], np.cumsum(size)])
-    source = np.repeat(start[at] - 1 - edges[:-1], size) + np.arange(edges[-1])
-    out = data[np.maximum(source, 0)] if len(data) else data
-    out[edges[:-1]] = 32
-    return Segments(out, edges, same, np.searchsorted(bounds, start, side="right") - 1)
+    source = np.repeat(start[at] - edges[:-1], size) + np.arange(edges[-1])
+    return Segments(data[source], edges, same, np.searchsorted(bounds, start, side="right") - 1)
 
 
 _held = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -104,7 +121,6 @@ class Vocabulary:
                 pieces[model.id_to_piece(i).replace("▁", " ").encode()] = i
         self.text = dict(sorted((i, p) for p, i in pieces.items()))
         self.text |= {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) for i in range(self.size) if model.is_byte(i)}
-        pieces = {p: i for p, i in pieces.items() if b" " not in p[1:]}
         self.longest = max(map(len, pieces))
         self.hashes, self.ids = _hashes(pieces), np.array(list(pieces.values()), np.int32)
         self.long = _hashes({p[:_MOST] for p in pieces if len(p) > _MOST})

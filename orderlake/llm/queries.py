@@ -18,7 +18,7 @@ from orderlake.llm.mixing import fit_domains, mixed_to_targets
 from orderlake.llm.nearest import nearest_vectors
 from orderlake.llm.passages import without_repeated_passages
 from orderlake.llm.secrets import listed, with_secrets
-from orderlake.llm.segmentation import sampled_segmentations
+from orderlake.llm.segmentation import sampled_segmentations, spelled
 from orderlake.llm.storage import shared_folder
 from orderlake.llm.warc import read_archives, write_archives
 
@@ -74,8 +74,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document into pieces of a public vocabulary."""
-    return sampled_segmentations(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """Two sampled segmentations of every document into pieces of a public vocabulary, and a digest of the text they decode to."""
+    found = sampled_segmentations(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return found.withColumn("text_sha256", F.sha2(spelled(F.col("pieces")), 256))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

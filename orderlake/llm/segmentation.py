@@ -1,7 +1,7 @@
 """SentencePiece encoding with sampled segmentations, and decoding.
 
-A text's lattice holds every way to cut its words into pieces of a fixed
-public vocabulary.  The sampler draws k different segmentations of the whole
+A text's lattice holds every way to cut it, white space included, into pieces of
+a fixed public vocabulary.  The sampler draws k different segmentations of the whole
 text without replacement: each segmentation's log-probability is perturbed by
 Gumbel noise, and the k largest are found without listing the others.  This is
 a best-first (A*) search over sets of segmentations.  The largest value of a
@@ -16,12 +16,13 @@ on how rows are partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.lattice import Vocabulary, distinct_segments, forward_sums, vocabulary_file
@@ -252,7 +253,7 @@ def sampled_segmentations(docs: DataFrame, k: int = 2, id_col: str = "doc_id", t
     a fair draw.  `inclusion` is the chance that a segmentation is among the k
     at this text's threshold; probability over inclusion weights estimates
     over all segmentations.  A text with fewer than k segmentations gives all
-    of them.  NULL, empty and blank texts have the single empty segmentation.
+    of them.  NULL and empty texts have the single empty segmentation.
     Rows without an id are left out; repeated rows are sampled alike.
     """
     path = vocabulary_file(folder)
@@ -280,14 +281,23 @@ def sampled_segmentations(docs: DataFrame, k: int = 2, id_col: str = "doc_id", t
     return rows.mapInArrow(sample, _SCHEMA)
 
 
-def decoded(encoded: DataFrame, folder: str | None = None) -> DataFrame:
-    """Replace `pieces` by the `text` they spell: the words with single spaces between them."""
+def spelled(pieces: Column, folder: str | None = None) -> Column:
+    """The exact text that a column of pieces was made from."""
     path = vocabulary_file(folder)
-    kept = [c for c in encoded.columns if c not in ("pieces", "text")]
 
-    @F.arrow_udf("string")
-    def spell(pieces: pa.Array) -> pa.Array:
+    def spell(series: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text = Vocabulary(path).text
-        return pa.array([None if row is None else b"".join(text[i] for i in row).decode("utf-8", "replace").removeprefix(" ") for row in pieces.to_pylist()], pa.string())
+        for rows in series:
+            numbers = rows.flatten().to_numpy()
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            found = (b"".join(map(text.__getitem__, numbers[a:b].tolist())) for a, b in pairwise([0, *ends]))
+            # Every text was encoded after one more space.
+            yield pa.array([t.decode("utf-8", "replace").removeprefix(" ") if known else None for t, known in zip(found, rows.is_valid().to_pylist())], pa.string())
+
+    return F.arrow_udf(spell, "string")(pieces)
 
-    return encoded.select(*kept, spell("pieces").alias("text"))
+
+def decoded(encoded: DataFrame, folder: str | None = None) -> DataFrame:
+    """Replace `pieces` by the `text` they spell, white space included."""
+    kept = [c for c in encoded.columns if c not in ("pieces", "text")]
+    return encoded.select(*kept, spelled(F.col("pieces"), folder).alias("text"))

@@ -13,16 +13,16 @@ from orderlake.llm.segmentation import decoded, rank_probabilities, sampled, sam
 
 
 def test_every_sample_spells_the_text(spark):
-    rows = [*texts(150, 4), (9000, "e" * 500 + " 日本 \x00 é"), (None, "no id")]
+    rows = [*texts(150, 4), (9000, "e" * 500 + " 日本 \x00 é"), (9001, "  def f():\r\n\tif x:\n\n        return  ▁1 \x0b"), (None, "no id")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, pieces string")
     encoded = sampled_segmentations(docs, k=4)
     found = encoded.collect()
-    expected = {i: b" ".join((t or "").encode().split()).decode() for i, t in rows if i is not None}
+    expected = {i: t or "" for i, t in rows if i is not None}
     assert {r.id: r.text for r in decoded(encoded.where("sample = 1")).collect()} == expected
     assert all(r.text == expected[r.id] for r in decoded(encoded.where("sample > 1")).collect())
     assert len({(r.id, tuple(r.pieces)) for r in found}) == len(found)
     samples = Counter(r.id for r in found)
-    assert all(samples[i] == (4 if t else 1) for i, t in expected.items() if len(t) != 1)
+    assert all(samples[i] == (4 if t else 1) for i, t in expected.items() if not t or len(t.strip()) > 1)
     again = sampled_segmentations(docs.repartition(7), k=4).collect()
     assert {(r.id, r.sample, tuple(r.pieces)) for r in again} == {(r.id, r.sample, tuple(r.pieces)) for r in found}
 
