@@ -145,24 +145,39 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return rate
 
 
-def fit_rates(shared: DataFrame, targets: np.ndarray, passes: int = 15, miss: float = 2e-3) -> list[np.ndarray]:
+def fit_rates(shared: DataFrame, targets: np.ndarray, passes: int = 100, miss: float = 1e-3) -> list[np.ndarray]:
     """Steps whose rates bring each domain's expected tokens to its target, or as near as rates from 0 up can.
 
-    Steps are scaled by the domains' overlap, which is summed first.  The
-    search ends after `passes`, or once all misses are below `miss` of the
-    targets' sum.
+    Steps are scaled by the domains' overlap in the texts that are still in
+    the mix.  The search ends once each domain's miss is at most `miss` of its
+    own present or wanted tokens, however small the domain is, or once the
+    last step has changed no domain's tokens by a tenth of that; `passes` only
+    guards against a search without end.
     """
-    size = len(targets)
-    cells = [F.sum(F.col("tokens") * F.col("shares")[i] * F.col("shares")[j]) for i in range(size) for j in range(size)]
-    overlap = np.array([x or 0.0 for x in shared.agg(*cells).first()]).reshape(size, size)
-    scale = np.linalg.pinv(overlap + 1e-9 * max(np.trace(overlap), 1e-9) * np.eye(size))
+    size, own = len(targets), np.maximum(targets, 1e-9)
     steps: list[np.ndarray] = []
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            shares = batch.column("shares").flatten().to_numpy().reshape(-1, size)
+            tokens = batch.column("tokens").to_numpy()[:, None] * shares
+            rate = before = np.ones(len(shares))
+            for step in steps:
+                before, rate = rate, np.maximum(0, rate + shares @ step)
+            overlap = tokens[rate > 0].T @ shares[rate > 0]
+            sums = np.concatenate([rate @ tokens, np.abs(rate - before) @ tokens, overlap.ravel()])
+            yield pa.record_batch({f"s{i}": pa.array([x]) for i, x in enumerate(sums)})
+
+    names = [f"s{i}" for i in range(size * (size + 2))]
     for _ in range(passes):
-        rate = _rate(steps)
-        now = np.array([x or 0.0 for x in shared.agg(*(F.sum(rate * F.col("tokens") * F.col("shares")[k]) for k in range(size))).first()])
-        if np.abs(targets - now).max() <= miss * max(targets.sum(), 1e-9):
+        found = shared.select("tokens", "shares").mapInArrow(add, ", ".join(f"{n} double" for n in names)).agg(*map(F.sum, names)).first()
+        now, moved, overlap = np.split(np.array([x or 0.0 for x in found]), [size, 2 * size])
+        if not steps:
+            own = np.maximum(own, now)
+        if (np.abs(targets - now) <= miss * own).all() or (steps and (moved <= miss / 10 * own).all()):
             break
-        steps.append(scale @ (targets - now))
+        overlap = overlap.reshape(size, size)
+        steps.append(np.linalg.pinv(overlap + 1e-9 * max(np.trace(overlap), 1e-9) * np.eye(size)) @ (targets - now))
     return steps
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from orderlake.llm.mixing import copies, fit_domains, mixed_to_targets, with_domains
+from orderlake.llm.mixing import _rate, copies, fit_domains, fit_rates, mixed_to_targets, with_domains
 from pyspark.sql import functions as F
 
 DOMAIN = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'junk' ELSE 'clean' END"
@@ -31,6 +31,20 @@ def test_domains_and_totals(spark, labelled):
     assert totals[6] >= 0
 
 
+def test_small_domains_meet_their_own_targets(spark):
+    # Made-up shares: of all tokens 0.15 percent are junk and 0.1 percent toxic.
+    kinds = [("clean", 3990, [0.998, 0.001, 0.001]), ("junk", 6, [0.05, 0.95, 0.0]), ("toxic", 4, [0.05, 0.0, 0.95])]
+    rows = [(kind, 100, shares) for kind, count, shares in kinds for _ in range(count)]
+    shared = spark.createDataFrame(rows, "kind string, tokens long, shares array<double>")
+    present = np.sum([[n * x for x in shares] for _, n, shares in rows], axis=0)
+    rated = shared.withColumn("rate", _rate(fit_rates(shared, present * [1.0, 0.7, 0.8])))
+    totals = rated.agg(*(F.sum(F.col("tokens") * F.col("shares")[k] * F.col("rate")) for k in range(3))).first()
+    assert np.array(totals) / present == pytest.approx([1.0, 0.7, 0.8], abs=0.002)
+    gone = shared.withColumn("rate", _rate(fit_rates(shared, present * [1.0, 0.1, 0.0])))
+    means = {r.kind: r.rate for r in gone.groupBy("kind").agg(F.avg("rate").alias("rate")).collect()}
+    assert means["toxic"] == 0 and means["junk"] < 0.1 and means["clean"] == pytest.approx(1, abs=0.01), means
+
+
 def test_odd_rows(spark, labelled):
     model = fit_domains(labelled.limit(200))
     rows = spark.createDataFrame([(None, 1.0), ("", 2.0), (" \n", 3.0), ("x " * 50_000, 4.0), ("same", 5.0), ("same", 5.0)], "text string, rate double")
