@@ -1,7 +1,7 @@
 """Credentials in texts: strong patterns, and weak parts that prove each other.
 
 A key assignment, a cloud access key or a long hexadecimal run is reported
-wherever it stands.  A user name, a bare 40-character token or an endpoint
+wherever it stands.  A user name, a bare token or an endpoint
 means little alone.  Such parts are joined by their intervals: each is
 reported only where its complements lie within the same scope.  Everything
 here is Spark SQL expressions on the whole text.
@@ -17,7 +17,10 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 IDENTIFIER = r"""(?i)\b(?:user(?:name)?|login|client_id|access_key_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-BARE_SECRET = r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+#: 40 characters of any kind, or 20 and more with a digit, a capital and a small letter, which paths and long words seldom have.
+BARE_SECRET = (
+    r"(?<![A-Za-z0-9/+])(?:[A-Za-z0-9/+]{40}|(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{20,}+={0,2})(?![A-Za-z0-9/+=])"
+)
 ENDPOINT = r"""(?i)\b(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+"""
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 _SPAN = "array<struct<start:int,nth:int,end:int,kind:string>>"
