@@ -1,7 +1,8 @@
 """Licences in texts, recognised by their sentences.
 
-Known licence sentences have identifiers.  A text becomes the sequence of the
-known sentences in it, and ordered rules name the licence that a sequence
+Known licence sentences have identifiers.  They are found by their words, with
+any punctuation, line breaks and comment marks between these, also inside a
+longer sentence.  A text becomes the sequence of the known sentences in it, and ordered rules name the licence that a sequence
 stands for; the first rule that fits at a place wins.
 """
 
@@ -30,6 +31,9 @@ SENTENCES = {
     "apache-name-2": "licensed under the apache license version 2 0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
     "gpl3-name": "this work is licensed under the gnu general public license version 3",
+    "gpl3-name-later": "this work is licensed under the gnu general public license version 3 or later",
+    "gpl3-name-later-2": "this work is licensed under the gnu general public license version 3 or any later version",
+    "gpl3-name-later-3": "this work is licensed under the gnu general public license version 3 or at your option any later version",
     "gpl-grant-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-grant-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "cc-by-nc-name": "licensed under cc by nc 4 0",
@@ -53,6 +57,9 @@ RULES = (
     ("Apache-2.0", ("apache-name-2",)),
     ("Apache-2.0", ("apache-name",)),
     ("GPL-3.0-only", ("gpl3-name",)),
+    ("GPL-3.0-or-later", ("gpl3-name-later",)),
+    ("GPL-3.0-or-later", ("gpl3-name-later-2",)),
+    ("GPL-3.0-or-later", ("gpl3-name-later-3",)),
     ("GPL-3.0-or-later", ("gpl-grant-3",)),
     ("GPL-2.0-or-later", ("gpl-grant-2",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
@@ -62,35 +69,17 @@ RULES = (
     ("MPL-2.0", ("mpl-name",)),
 )
 
-_IDENTIFIERS = {sentence: name for name, sentence in SENTENCES.items()}
-_LONGEST = max(len(s.split()) for s in _IDENTIFIERS)
 #: Every known sentence holds one of these, so a text without them holds no licence.
 MARKS = "permi|licen|software|redistribution"
-_ENDS = re.compile(r"[.;:!?]+(?=\s|$)|\n[ \t]*\n|\Z")
-_WORD = re.compile(r"[^\W_]+")
+#: Longest first, so that the longest sentence that fits at a place is taken.
+_NAMES = sorted(SENTENCES, key=lambda name: -len(SENTENCES[name]))
+_KNOWN = re.compile(r"(?<![^\W_])(?:" + "|".join(f"({SENTENCES[name]})".replace(" ", r"[\W_]+") for name in _NAMES) + r")(?![^\W_])", re.IGNORECASE)
 
 
 def known_sentences(text: str) -> Iterator[tuple[str, int, int]]:
-    """Identifier, start and end of each known sentence, in order.
-
-    A sentence ends at punctuation before white space or at an empty line.
-    Licence texts are wrapped, so a line end is a space; but a notice may also
-    follow a line that lacks its stop, so a sentence may begin at any line.
-    """
-    start = 0
-    for end in _ENDS.finditer(text):
-        lines = [start] + [m.end() for m in re.compile("\n").finditer(text, start, end.start())]
-        for at in lines:
-            words = []
-            for word in _WORD.finditer(text, at, end.start()):
-                words.append(word)
-                if len(words) > _LONGEST:
-                    break
-            name = _IDENTIFIERS.get(" ".join(w[0].lower() for w in words))
-            if name:
-                yield name, words[0].start(), end.start()
-                break
-        start = end.end()
+    """Identifier, start and end of each known sentence, in order."""
+    for found in _KNOWN.finditer(text):
+        yield _NAMES[found.lastindex - 1], found.start(), found.end()
 
 
 def licences_in(text: str) -> list[tuple[str, int, int, list[str]]]:

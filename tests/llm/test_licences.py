@@ -13,6 +13,46 @@ modification, are permitted provided that the following conditions are met:
    other materials provided with the distribution."""
 NAMES = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 
+GPL = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def test_original_notices():
+    notices = {
+        GPL.format(":", ",", 3): "GPL-3.0-or-later",
+        GPL.format(";", ";", 2): "GPL-2.0-or-later",
+        MPL: "MPL-2.0",
+        MIT: "MIT",
+        APACHE: "Apache-2.0",
+        ISC: "ISC",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "The photos are licensed under CC BY-SA 4.0, see below.": "CC-BY-SA-4.0",
+        "This project is licensed under the MIT License.": "MIT",
+        # Made up for the test: a capital I with a dot.
+        "RELEASED UNDER THE MİT LICENSE": "MIT",
+        "This work is licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+    }
+    assert {text: [x[0] for x in licences_in(text)] for text in notices} == {text: [name] for text, name in notices.items()}
+
 
 def test_longest_ordered_rule_wins():
     assert [x[0] for x in licences_in(BSD)] == ["BSD-2-Clause"]
