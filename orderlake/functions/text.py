@@ -99,6 +99,21 @@ def moment(c: Column | str) -> Column:
     return F.when(t.rlike(MOMENT), F.try_to_timestamp(t, F.lit(MOMENT_PATTERN)))
 
 
+def local_moment(c: Column | str) -> Column:
+    """As `moment`, but without a time zone: the clock time exactly as written,
+    whatever the session's zone."""
+    t = F.trim(_col(c))
+    month, day, year, hour, minute, second = (F.split(t, "[/: ]")[i].try_cast("int") for i in range(6))
+    on_clock = hour % 12 + F.when(F.endswith(t, F.lit("PM")), F.lit(12)).otherwise(F.lit(0))
+    value = F.try_make_timestamp_ntz(year, month, day, on_clock, minute, second.cast("decimal(16,6)"))
+    return F.when(t.rlike(MOMENT) & hour.between(1, 12) & (second < 60), value)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds from one clock time without a zone to another."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+
+
 def status(c: Column | str) -> Column:
     """Order status trimmed and upper-cased, so ' finished ' reads FINISHED."""
     return F.upper(F.trim(_col(c)))

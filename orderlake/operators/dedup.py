@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import is_canceled
+from orderlake.functions.text import is_canceled, whole_number
 
 
 def distinct_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -56,3 +56,10 @@ def keep_one_order(df: DataFrame, key: str = "order_id", status: str = "order_st
     """One order row per order id: a cancellation overrides a finished row,
     then the least row (all columns as text, NULL lowest) wins."""
     return keep_one_per_key(df, key, prefer=is_canceled(status))
+
+
+def keep_one_order_per_number(df: DataFrame, key: str = "order_id") -> DataFrame:
+    """As `keep_one_order`, for ids read as whole numbers: '7' and '07' are one
+    order.  The key comes back as BIGINT; rows without a readable one go."""
+    numbered = df.select(whole_number(key).alias("__number"), *[F.col(f"`{c}`") for c in df.columns]).where("__number IS NOT NULL")
+    return keep_one_order(numbered, "__number").drop(key).withColumnRenamed("__number", key)

@@ -222,3 +222,39 @@ def global_ntile(df: DataFrame, order: list[Column], tiles: int, partitions: int
     return with_pos.withColumn("ntile", _tile(F.col("__pos"), total, tiles)).drop(
         "__salt", "__id", "__part", "__offset", "__pos"
     )
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, per_mille: dict[str, int], cell: int = 4096) -> DataFrame:
+    """Exact quantiles of the whole-number column `value` in every group at once.
+
+    One row per group with its `rows` and a DOUBLE for each name in
+    `per_mille`, read at 0-based position p*(n-1), linearly between neighbours.
+    Equal values count as one pair.  Each group is split into cells of `cell`
+    neighbouring values; sizes of cells tell where a wanted position lies, and
+    only those cells are put in order, each by itself.  So a group of any size
+    spreads over many tasks, and no task orders more than `cell` values.
+    """
+    pairs = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    pairs = pairs.withColumn("__cell", F.floor(F.col("__v") / F.lit(cell)))
+    in_group = Window.partitionBy(*keys)
+    running = in_group.orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = pairs.groupBy(*keys, "__cell").agg(F.sum("__n").alias("__size")).withColumns(
+        {"__first": F.coalesce(F.sum("__size").over(running), F.lit(0)), "rows": F.sum("__size").over(in_group)}
+    )
+    below = {name: F.floor((F.col("rows") - 1) * p / 1000) for name, p in per_mille.items()}
+    ranks = [r for low in below.values() for r in (low, F.least(low + 1, F.col("rows") - 1))]
+    cells = cells.withColumn("__ranks", F.filter(F.array(*ranks), lambda r: (r >= F.col("__first")) & (r < F.col("__first") + F.col("__size")))).where(F.size("__ranks") > 0)
+    in_cell = Window.partitionBy(*keys, "__cell").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    same = [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in (*keys, "__cell")]
+    placed = pairs.alias("p").join(cells.alias("c"), same).select("p.*", "c.__first", "c.rows").withColumn(
+        "__at", F.col("__first") + F.coalesce(F.sum("__n").over(in_cell), F.lit(0))
+    )
+    holds = lambda rank: (F.col("__at") <= rank) & (rank < F.col("__at") + F.col("__n"))
+    at = lambda rank: F.max(F.when(holds(rank), F.col("__v")))
+    found = placed.groupBy(*keys, "rows").agg(
+        *[c for name, low in below.items() for c in (at(low).alias(f"__{name}_low"), at(F.least(low + 1, F.col("rows") - 1)).alias(f"__{name}_high"))]
+    )
+    part = {name: ((F.col("rows") - 1) * p % 1000) / 1000 for name, p in per_mille.items()}
+    return found.select(*keys, "rows", *[
+        (F.col(f"__{name}_low") + part[name] * (F.col(f"__{name}_high") - F.col(f"__{name}_low"))).cast("double").alias(name) for name in per_mille
+    ])

@@ -71,10 +71,15 @@ def canceled_first(alias: str = "o") -> str:
     )
 
 
-def one_order_per_id() -> str:
+def one_order_per_id(key: str = "o.order_id") -> str:
     """raw_orders reduced to one row per order id text (cancellation wins)."""
     return (
         "(SELECT * EXCLUDE (__rn) FROM (SELECT o.*, row_number() OVER "
-        f"(PARTITION BY o.order_id ORDER BY {canceled_first('o')}) AS __rn "
+        f"(PARTITION BY {key} ORDER BY {canceled_first('o')}) AS __rn "
         "FROM raw_orders o) WHERE __rn = 1)"
     )
+
+
+def one_order_per_number() -> str:
+    """As `one_order_per_id`, with ids read as whole numbers; those that are none stay as one row."""
+    return one_order_per_id(whole("o.order_id"))

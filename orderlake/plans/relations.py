@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import text as T
 from orderlake.operators.conform import store_hubs
-from orderlake.operators.dedup import keep_one_order, keep_one_per_key
+from orderlake.operators.dedup import keep_one_order, keep_one_order_per_number, keep_one_per_key
 from orderlake.plans import duck
 from orderlake.sources.catalog import write_table
 from orderlake.sources.files import read_table
@@ -241,11 +241,11 @@ def build_order_facts(
 ) -> DataFrame:
     """One row per whole-number order id with store, hub, channel, delivery
     and payment figures."""
-    facts = keep_one_order(orders).select(
-        T.whole_number("order_id").alias("order_id"),
+    facts = keep_one_order_per_number(orders).select(
+        "order_id",
         T.whole_number("store_id").alias("store_id"),
         T.whole_number("channel_id").alias("order_channel_id"),
-    ).where(F.col("order_id").isNotNull())
+    )
     facts = facts.join(deliveries_per_order(deliveries), "order_id", "left")
     facts = facts.join(payments_per_order(payments).select("order_id", "paid_total"), "order_id", "left")
     facts = facts.join(store_attributes(stores), "store_id", "left")
@@ -273,7 +273,7 @@ def order_facts(spark: SparkSession, data_dir: str, layer: str = "gold", table:
 
 ORDER_FACTS_SQL = f"""
 WITH o AS (SELECT {duck.whole('order_id')} AS order_id, {duck.whole('store_id')} AS store_id,
-                  {duck.whole('channel_id')} AS channel_id FROM {duck.one_order_per_id()}),
+                  {duck.whole('channel_id')} AS channel_id FROM {duck.one_order_per_number()}),
 s AS (SELECT * EXCLUDE (__rn) FROM (
         SELECT {duck.whole('store_id')} AS sid, store_name, {duck.whole('hub_id')} AS hub_id,
                row_number() OVER (PARTITION BY {duck.whole('store_id')} ORDER BY store_id NULLS FIRST, hub_id NULLS FIRST,

@@ -289,12 +289,13 @@ def create_keyed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: i
     return spark.table(name).drop(BUCKET_COLUMN)
 
 
-def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
+def merge_into_buckets(updates: DataFrame, name: str, keep: str = "true") -> DataFrame:
     """Upsert into a table made by `create_keyed_table`, rewriting only the
     buckets that the updates' keys fall in.
 
     `updates` holds at most one row per key; its rows replace the table's
-    rows with equal keys (NULL matching NULL) and new keys are inserted.
+    rows with equal keys (NULL matching NULL) and new keys are inserted.  An
+    update that fails the condition `keep` only removes its key's row.
     The touched buckets are written to a new version folder first and then
     switched one by one, each in one catalog operation.  A run that stops
     part-way leaves every bucket either old or merged, and running the same
@@ -316,7 +317,7 @@ def merge_into_buckets(updates: DataFrame, name: str) -> DataFrame:
         for i, k in enumerate(keys):
             eq = current[f"`{k}`"].eqNullSafe(incoming_keys[f"__k{i}"])
             cond = eq if cond is None else cond & eq
-        merged = current.join(incoming_keys, cond, "left_anti").unionByName(incoming.select(*current.columns))
+        merged = current.join(incoming_keys, cond, "left_anti").unionByName(incoming.where(keep).select(*current.columns))
         version = _version_path(spark, name)
         # Rebalancing by bucket keeps files per bucket few; adaptive execution
         # splits a large bucket over several tasks and merges small ones.

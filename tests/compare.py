@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["raw_orders", "raw_stores", "channels", "hubs", "drivers", "deliveries", "payments"]
+TABLES = ["raw_orders", "raw_stores", "channels", "hubs", "drivers", "deliveries", "payments", "order_arrivals"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
