@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.alignment import aligned_tokens
 from orderlake.llm.fingerprints import edited_fingerprints
 from orderlake.llm.jaccard_join import linked_texts
 from orderlake.llm.language import fit, identified
@@ -103,3 +104,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit(docs.where(~held_out))
     found = identified(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers line up, and how common its linked pairs are in all documents."""
+    found = aligned_tokens(_table(spark, data_dir, "documents"))
+    names = {"n_a": "first_tokens", "n_b": "second_tokens", "n_groups": "groups", "n_links": "links", "n_best": "best_links", "count_sum": "count_sum"}
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
+    return found.select(F.col("id").alias("doc_id"), *[F.col(c).alias(n) for n, c in names.items()], digest.alias("groups_sha256"))
