@@ -18,6 +18,7 @@ from orderlake.llm.licences import licence_notices
 from orderlake.llm.mixing import fit_domains, mixed_to_targets
 from orderlake.llm.nearest import nearest_vectors
 from orderlake.llm.passages import without_repeated_passages
+from orderlake.llm.periodic import without_periodic_runs
 from orderlake.llm.secrets import listed, with_secrets
 from orderlake.llm.segmentation import sampled_segmentations, spelled
 from orderlake.llm.storage import shared_folder
@@ -112,3 +113,16 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {"n_a": "first_tokens", "n_b": "second_tokens", "n_groups": "groups", "n_links": "links", "n_best": "best_links", "count_sum": "count_sum"}
     digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
     return found.select(F.col("id").alias("doc_id"), *[F.col(c).alias(n) for n, c in names.items()], digest.alias("groups_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words, the one repeated most often, and digests of all runs and of the text without repeats."""
+    found = without_periodic_runs(docs)
+    # Runs come by start and period, so the first of equals stays.
+    most = F.aggregate("runs", F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.col("most.length") * 1000 / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
