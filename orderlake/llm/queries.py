@@ -7,7 +7,7 @@ of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.alignment import aligned_tokens
@@ -22,6 +22,7 @@ from orderlake.llm.periodic import without_periodic_runs
 from orderlake.llm.secrets import listed, with_secrets
 from orderlake.llm.segmentation import sampled_segmentations, spelled
 from orderlake.llm.storage import shared_folder
+from orderlake.llm.threads import conversations, plain, turns
 from orderlake.llm.warc import read_archives, write_archives
 
 #: Wanted multiples of each domain's present tokens.
@@ -126,3 +127,23 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.floor(F.col("most.length") * 1000 / F.col("most.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_texts(rows: DataFrame) -> DataFrame:
+    """Per conversation what its formatted text gives back: its turns, and what a model learns to write.
+
+    Each row answers the one before it by turn.  Rows of one turn are ordered
+    by role and text; a NULL turn comes first.
+    """
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")))
+    messages = placed.select(
+        F.struct("conv_id", "place").alias("id"), F.struct("conv_id", (F.col("place") - 1).alias("place")).alias("parent"), "role", "text", F.lit(0.0).alias("score")
+    )
+    found = conversations(messages).withColumn("text", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
+    learned = F.transform(F.filter("segments", lambda s: s["learned"]), lambda s: plain(s["text"]))
+    read = found.select(F.col("root.conv_id").alias("conv_id"), "text", turns(F.col("text")).alias("turns"), F.array_join(learned, "").alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"),
+    )
