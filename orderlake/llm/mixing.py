@@ -3,9 +3,11 @@
 A classifier learned from a labelled table gives every text a share in each
 domain.  Then every text gets a rate, how often it should occur in the mix,
 so that the expected tokens of each domain meet their targets.  The rates are
-fitted by projected gradient steps on the squared misses.  A step is the same
-small vector for all texts, so one pass over (tokens, shares) per step is all
-that runs on the cluster, and no rate has to be stored between steps.
+fitted by projected gradient steps on the squared misses, with a small pull of
+each rate towards 1: without it, a few pure texts would stand for all others.
+All steps together are one small vector for all texts, so one pass over
+(tokens, shares) per step is all that runs on the cluster, and no rate has to
+be stored between steps.
 """
 
 from __future__ import annotations
@@ -22,14 +24,21 @@ from orderlake.llm.storage import kept
 from orderlake.llm.words import PUNCTUATION, hashed_words, in_chunks, mixed, text_bytes, word_bounds
 
 BUCKETS = 1 << 18
+#: Labelled texts to learn from, at most about.
+SAMPLE = 12_000
+#: How much a rate's distance from 1 counts beside a domain's miss, both as shares of all tokens.
+PULL = 0.002
+#: Few labelled texts make shares uncertain: the pull grows by this over their number.
+DOUBT = 5.0
 
 
 class DomainModel(NamedTuple):
-    """Per-word evidence for each domain, and a linear layer over a text's summary of it."""
+    """Per-word evidence for each domain, a linear layer over a text's summary of it, and how many texts taught both."""
 
     domains: list[str]
     evidence: np.ndarray
     layer: np.ndarray
+    learned_from: int = 0
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,11 +74,27 @@ def _shares(summary: np.ndarray, layer: np.ndarray) -> np.ndarray:
     return score / score.sum(axis=1, keepdims=True)
 
 
-def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain", sample: int = 12_000) -> DomainModel:
+def drawn_evenly(labels: DataFrame, id_col: str, domain_col: str = "domain", sample: int = SAMPLE) -> tuple[DataFrame, dict[str, int]]:
+    """About `sample` distinct (id, domain) rows, as many of each domain, and how many ids each domain has in all.
+
+    Drawn from ids alone, so that only their texts need to be fetched.
+    """
+    rows = labels.select(id_col, domain_col).where(F.col(id_col).isNotNull() & F.col(domain_col).isNotNull()).distinct()
+    sizes = {r[0]: r[1] for r in rows.groupBy(domain_col).count().collect()}
+    if not sizes:
+        return rows, sizes
+    share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample / len(sizes) / n))))
+    return rows.where(F.pmod(F.xxhash64(id_col, F.lit(4)), F.lit(1 << 20)) < share[F.col(domain_col)] * (1 << 20)), sizes
+
+
+def fit_domains(
+    labelled: DataFrame, text_col: str = "text", domain_col: str = "domain", sample: int = SAMPLE, common: dict[str, int] | None = None
+) -> DomainModel:
     """Learn domains from at most about `sample` labelled texts, drawn evenly over the domains by a hash.
 
     Half of the texts give each word's evidence, the other half fits the layer
-    above it.  Rows without text or domain are ignored.
+    above it.  `common` tells how many texts each domain has in all, where
+    `labelled` is a draw itself.  Rows without text or domain are ignored.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain")).where("text IS NOT NULL AND domain IS NOT NULL")
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
@@ -109,12 +134,13 @@ def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "
     if learned:
         x, y = np.array([r["summary"] for r in learned]), np.array([[r["domain"] == d for d in domains] for r in learned], float)
         # The sample is even over the domains; shares must follow how common they are.
-        common = np.array([sizes[d] for d in domains]) / np.maximum(y.sum(axis=0), 1)
-        weight = (y * common).sum(axis=1, keepdims=True) * len(y) / sum(sizes.values())
+        sizes = {d: (common or sizes).get(d, sizes[d]) for d in domains}
+        often = np.array([sizes[d] for d in domains]) / np.maximum(y.sum(axis=0), 1)
+        weight = (y * often).sum(axis=1, keepdims=True) * len(y) / sum(sizes.values())
         curvature = np.linalg.inv(x.T @ (weight * x) / len(x) / 2 + 1e-4 * np.eye(x.shape[1]))
         for _ in range(300):
             layer += curvature @ (x.T @ (weight * (y - _shares(x, layer))) / len(x) - 1e-4 * layer)
-    return DomainModel(domains, evidence, layer)
+    return DomainModel(domains, evidence, layer, len(learned) + sum(texts.values()))
 
 
 def with_domains(docs: DataFrame, model: DomainModel, text_col: str = "text") -> DataFrame:
@@ -122,7 +148,7 @@ def with_domains(docs: DataFrame, model: DomainModel, text_col: str = "text") ->
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        _, evidence, layer = held.value
+        _, evidence, layer, _ = held.value
         tokens, shares = [np.zeros(0, np.int64)], [np.zeros((0, layer.shape[1]))]
         for chunk in in_chunks(pa.record_batch({"text": texts}), "text"):
             summary, count = _summary(chunk.column("text"), evidence)
@@ -136,54 +162,75 @@ def with_domains(docs: DataFrame, model: DomainModel, text_col: str = "text") ->
     return rows.withColumns({"tokens": F.col("_domains.tokens"), "shares": F.col("_domains.shares")}).drop("_domains")
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """A text's rate after the steps: each adds to it by the text's shares, and none takes it below 0."""
-    rate = F.lit(1.0)
-    for step in steps:
-        moved = [F.col("shares")[k] * float(x) for k, x in enumerate(step)]
-        rate = F.greatest(F.lit(0.0), sum(moved, rate))
-    return rate
+def _rate(steps: np.ndarray) -> Column:
+    """A text's rate: 1, moved by the text's shares of all steps, and never below 0."""
+    return F.greatest(F.lit(0.0), sum((F.col("shares")[k] * float(x) for k, x in enumerate(steps)), F.lit(1.0)))
 
 
-def fit_rates(shared: DataFrame, targets: np.ndarray, passes: int = 100, miss: float = 1e-3) -> list[np.ndarray]:
-    """Steps whose rates bring each domain's expected tokens to its target, or as near as rates from 0 up can.
+def fit_rates(shared: DataFrame, targets: np.ndarray, pull: float = PULL, passes: int = 100, close: float = 1e-4) -> np.ndarray:
+    """The steps whose rates bring each domain's expected tokens near its target.
 
-    Steps are scaled by the domains' overlap in the texts that are still in
-    the mix.  The search ends once each domain's miss is at most `miss` of its
-    own present or wanted tokens, however small the domain is, or once the
-    last step has changed no domain's tokens by a tenth of that; `passes` only
-    guards against a search without end.
+    Minimises the sum over domains of (expected - target)^2 / present, plus
+    `pull` times the sum over texts of tokens * (rate - 1)^2.  The first part
+    counts a domain by its size and its miss by the share of it, however small
+    it is.  A text's best rate follows from its shares and the misses alone,
+    so the gradient needs no more than one number a domain.  It is scaled by
+    the domains' overlap in the texts that are still in the mix, and halved
+    where it would lead uphill.  The search ends once a step moves no rate by
+    more than `close`; `passes` only guards against a search without end.
     """
-    size, own = len(targets), np.maximum(targets, 1e-9)
-    steps: list[np.ndarray] = []
+    size = len(targets)
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            shares = batch.column("shares").flatten().to_numpy().reshape(-1, size)
-            tokens = batch.column("tokens").to_numpy()[:, None] * shares
-            rate = before = np.ones(len(shares))
-            for step in steps:
-                before, rate = rate, np.maximum(0, rate + shares @ step)
-            overlap = tokens[rate > 0].T @ shares[rate > 0]
-            sums = np.concatenate([rate @ tokens, np.abs(rate - before) @ tokens, overlap.ravel()])
-            yield pa.record_batch({f"s{i}": pa.array([x]) for i, x in enumerate(sums)})
-
-    names = [f"s{i}" for i in range(size * (size + 2))]
-    for _ in range(passes):
+    def summed(steps: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Distance of the rates from 1, expected tokens, and overlap of the domains."""
+
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            for batch in batches:
+                shares = batch.column("shares").flatten().to_numpy().reshape(-1, size)
+                count = batch.column("tokens").to_numpy()
+                tokens, rate = count[:, None] * shares, np.maximum(0, 1 + shares @ steps)
+                overlap = tokens[rate > 0].T @ shares[rate > 0]
+                sums = np.concatenate([[count @ (rate - 1) ** 2], rate @ tokens, overlap.ravel()])
+                yield pa.record_batch({f"s{i}": pa.array([x]) for i, x in enumerate(sums)})
+
+        names = [f"s{i}" for i in range(1 + size * (size + 1))]
         found = shared.select("tokens", "shares").mapInArrow(add, ", ".join(f"{n} double" for n in names)).agg(*map(F.sum, names)).first()
-        now, moved, overlap = np.split(np.array([x or 0.0 for x in found]), [size, 2 * size])
-        if not steps:
-            own = np.maximum(own, now)
-        if (np.abs(targets - now) <= miss * own).all() or (steps and (moved <= miss / 10 * own).all()):
+        far, now, overlap = np.split(np.array([x or 0.0 for x in found]), [1, 1 + size])
+        return far[0], now, overlap.reshape(size, size)
+
+    steps = np.zeros(size)
+    far, now, overlap = summed(steps)
+    scale = 1 / np.maximum(now, 1e-9)
+    cost = scale @ (now - targets) ** 2
+    move, held = None, steps
+    for _ in range(passes):
+        if move is None:
+            held = steps
+            move = -np.linalg.solve(np.eye(size) + (scale / pull)[:, None] * overlap, steps + scale / pull * (now - targets))
+        if np.abs(move).max(initial=0) <= close:
             break
-        overlap = overlap.reshape(size, size)
-        steps.append(np.linalg.pinv(overlap + 1e-9 * max(np.trace(overlap), 1e-9) * np.eye(size)) @ (targets - now))
+        steps = held + move
+        far, now, overlap = summed(steps)
+        reached = scale @ (now - targets) ** 2 + pull * far
+        if reached > cost * (1 + 1e-9):
+            move, steps = move / 2, held
+        else:
+            cost, move = reached, None
     return steps
 
 
-def mixed_to_targets(docs: DataFrame, model: DomainModel, weights: dict[str, float], text_col: str = "text") -> tuple[DataFrame, list[str]]:
+def steps_to_targets(shared: DataFrame, model: DomainModel, weights: dict[str, float]) -> np.ndarray:
+    """Steps that bring rows with `tokens` and `shares` to `weights`; the rows are read once for each."""
+    now = shared.agg(*(F.sum(F.col("tokens") * F.col("shares")[k]) for k in range(len(model.domains)))).first()
+    targets = np.array([(x or 0.0) * weights.get(d, 1.0) for x, d in zip(now, model.domains)])
+    return fit_rates(shared, targets, PULL + DOUBT / max(model.learned_from, 1))
+
+
+def mixed_to_targets(docs: DataFrame, model: DomainModel, weights: dict[str, float], text_col: str = "text", with_text: bool = True) -> tuple[DataFrame, list[str]]:
     """All rows with `tokens`, `shares` and `rate`, and the domains' names in the order of `shares`.
 
+    Without `with_text` the text column is left out, which saves reading all texts twice.
+
     `weights` gives for each domain the wanted multiple of its present tokens:
     1 keeps them, 0 removes them; domains without a weight keep theirs.  A
     NULL or empty text has no tokens, so its rate only follows its shares.
@@ -194,10 +241,11 @@ def mixed_to_targets(docs: DataFrame, model: DomainModel, weights: dict[str, flo
         empty = {"tokens": F.lit(0).cast("long"), "shares": F.array().cast("array<double>"), "rate": F.lit(1.0)}
         return docs.withColumns(empty), []
     known = with_domains(docs, model, text_col)
-    small = kept(known.select("tokens", "shares"))
-    now = small.agg(*(F.sum(F.col("tokens") * F.col("shares")[k]) for k in range(len(model.domains)))).first()
-    targets = np.array([(x or 0.0) * weights.get(d, 1.0) for x, d in zip(now, model.domains)])
-    return known.withColumn("rate", _rate(fit_rates(small, targets))), model.domains
+    # Rows without their text are small enough to keep; those with it are classified again.
+    columns = [c for c in known.columns if c != text_col]
+    small = kept(known.select(*columns))
+    rate = _rate(steps_to_targets(small, model, weights))
+    return (known if with_text else small).withColumn("rate", rate), model.domains
 
 
 def copies(rate: Column, *seed: str) -> Column:

@@ -15,7 +15,7 @@ from orderlake.llm.fingerprints import edited_fingerprints
 from orderlake.llm.jaccard_join import linked_texts
 from orderlake.llm.language import fit, identified
 from orderlake.llm.licences import licence_notices
-from orderlake.llm.mixing import fit_domains, mixed_to_targets
+from orderlake.llm.mixing import DomainModel, drawn_evenly, fit_domains, mixed_to_targets
 from orderlake.llm.nearest import nearest_vectors
 from orderlake.llm.passages import without_repeated_passages
 from orderlake.llm.periodic import without_periodic_runs
@@ -45,17 +45,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("words").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"), "intervals")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a domain from their labels: toxic, junk (of low quality) or clean."""
+def domains_of(docs: DataFrame, labels: DataFrame) -> DomainModel:
+    """Learn the domains toxic, junk (of low quality) and clean from labels and the texts of a draw of their documents."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").where("domain IS NOT NULL")
+    drawn, sizes = drawn_evenly(labels.select("doc_id", domain.alias("domain")), "doc_id")
+    # The draw has a fixed size, so it goes to the texts instead of the texts to it.
+    return fit_domains(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), common=sizes)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, its share in each domain, and how often it should occur in the mix."""
-    docs = _table(spark, data_dir, "documents")
-    model = fit_domains(labelled_documents(docs, _table(spark, data_dir, "labels")))
-    found, domains = mixed_to_targets(docs, model, DOMAIN_WEIGHTS)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = domains_of(docs, _table(spark, data_dir, "labels"))
+    found, domains = mixed_to_targets(docs, model, DOMAIN_WEIGHTS, with_text=False)
     return found.select("doc_id", "tokens", *(F.col("shares")[k].alias(f"share_{d}") for k, d in enumerate(domains)), "rate")
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from orderlake.llm.mixing import _rate, copies, fit_domains, fit_rates, mixed_to_targets, with_domains
+from orderlake.llm.queries import mixing_rates
 from pyspark.sql import functions as F
 
 DOMAIN = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'junk' ELSE 'clean' END"
@@ -58,3 +59,28 @@ def test_odd_rows(spark, labelled):
 def test_copies_keep_the_rate(spark):
     for rate, mean in ((0.05, 0), (0.5, 0.5), (0.95, 1), (1.0, 1), (2.3, 2.25)):
         assert spark.range(20_000).agg(F.avg(copies(F.lit(rate), "id"))).first()[0] == pytest.approx(mean, abs=0.02)
+
+
+def test_rates_are_the_least_squares_solution(spark):
+    # Made-up shares of 60 texts in three domains.  The plain solution moves one rate at a time to its best value, again and again.
+    rng = np.random.default_rng(4)
+    shares, tokens = rng.dirichlet([0.5, 0.3, 0.2], 60), rng.integers(1, 200, 60)
+    present = tokens @ shares
+    for weights, pull in (([1.0, 0.1, 0.0], 0.002), ([1.2, 0.3, 0.0], 0.05), ([0.0, 0.0, 0.0], 0.01), ([3.0, 1.0, 1.0], 0.01)):
+        targets, rates = present * weights, np.ones(60)
+        for _ in range(4000):
+            for i in range(60):
+                own = tokens[i] * shares[i]
+                miss = rates @ (tokens[:, None] * shares) - rates[i] * own - targets
+                rates[i] = max(0.0, (pull * tokens[i] - (own * miss / present).sum()) / (pull * tokens[i] + (own * own / present).sum()))
+        shared = spark.createDataFrame([(i, int(t), [float(x) for x in s]) for i, (t, s) in enumerate(zip(tokens, shares))], "id long, tokens long, shares array<double>")
+        found = shared.withColumn("rate", _rate(fit_rates(shared, targets, pull))).orderBy("id").toPandas().rate
+        assert found.to_numpy() == pytest.approx(rates, abs=0.01)
+
+
+def test_most_clean_texts_stay(spark, data_root, labelled):
+    folder = data_root / "sf0.1"
+    clean = labelled.select("doc_id", "domain")
+    rates = mixing_rates(spark, str(folder)).join(clean, "doc_id").groupBy("domain").agg(F.avg("rate").alias("mean"), F.avg((F.col("rate") > 0.5).cast("int")).alias("kept"))
+    found = {r.domain: r for r in rates.collect()}
+    assert found["clean"].kept >= 0.9 and found["toxic"]["mean"] < 0.1, found
