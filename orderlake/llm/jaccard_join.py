@@ -11,7 +11,9 @@ compared, and each comparison is exact.
 2. Equal sets become one representative.
 3. Representatives that share a leading n-gram form a family around the
    smallest id among them.  Families are compared in bounded parts, each with
-   the family's leader, so a large group of near copies links as a star.
+   the family's leader, so a large group of near copies links as a star.  A
+   set first meets its smallest leader; its other families only matter while
+   their members are not all connected.
 4. Of families in several parts, only members that the star left in another
    component meet the other parts.
 """
@@ -222,25 +224,48 @@ def _across(percent: int):
     return link
 
 
+def _spread(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of each family's members, dealt to parts of bounded size; the leader goes to all of them."""
+    parts = members.join(sets.select("id", "size"), "id").groupBy("leader").agg(F.ceil(F.sum("size") / PART_GRAMS).alias("parts"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    part = F.when(F.col("id") == F.col("leader"), every).otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("parts"))))
+    return members.join(parts, "leader").withColumn("part", F.explode(part)).join(sets, "id")
+
+
+def _stars(spread: DataFrame, percent: int) -> DataFrame:
+    return kept(spread.groupBy("leader", "part").applyInArrow(_within(percent), "a long, b long").where("a <> b").distinct())
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the component that the links so far put each member in."""
+    return members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def _family_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) whose components are those of all linked representatives."""
+    """Links (a, b) whose components are those of all linked representatives.
+
+    Near copies share many leading n-grams, each with a leader of its own, so
+    they are in many families together.  First each set meets the smallest of
+    its leaders only.  Of the other families, those whose members are all
+    connected by then have nothing to add, and their sets are not sent again.
+    """
     leads = sets.select("id", "size", "grams").mapInArrow(_leading(percent), "gram long, id long")
     leaders = leads.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     members = kept(leads.join(leaders, "gram").select("leader", "id").distinct())
-    sized = members.join(sets, "id")
-    parts = members.join(sets.select("id", "size"), "id").groupBy("leader").agg(F.ceil(F.sum("size") / PART_GRAMS).alias("parts"))
-    spread = sized.join(parts, "leader").withColumn(
-        "part",
-        F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("parts")))),
-    )
-    spread = spread.withColumn("part", F.explode("part"))
-    stars = kept(spread.groupBy("leader", "part").applyInArrow(_within(percent), "a long, b long").where("a <> b").distinct())
-
-    large = kept(parts.where("parts > 1"))
-    if large.isEmpty():
+    nearest = members.groupBy("id").agg(F.min("leader").alias("leader")).where("leader < id")
+    first = nearest.select("leader", "id").unionByName(nearest.select("leader", F.col("leader").alias("id")).distinct())
+    stars = _stars(_spread(first, sets), percent)
+
+    label = _labelled(members, stars)
+    apart = label.groupBy("leader").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("leader")
+    members = kept(members.join(apart, "leader"))
+    if members.isEmpty():
         return stars
-    label = components(stars)
-    placed = spread.join(large.select("leader"), "leader").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = _spread(members, sets)
+    stars = kept(stars.unionByName(_stars(spread, percent)))
+
+    large = spread.where("parts > 1")
+    placed = _labelled(large, stars)
     main = placed.where("id = leader").select("leader", F.col("component").alias("main")).distinct()
     placed = placed.join(main, "leader")
     strays = placed.where("component <> main").select("leader", "parts", "id", "size", "grams", "second", "third", F.col("part").alias("own"))
