@@ -17,6 +17,8 @@ backslash behind its `<`, and `turns` takes it out again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,34 +38,41 @@ def plain(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*/?turn)", r"<$1")
 
 
-def _towards_roots(messages: DataFrame) -> list[DataFrame]:
-    """Steps of doubling length: rows (id, up, steps, total, root).
+def _together(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
 
-    `up` is the message that many steps above, NULL beyond the root; `total`
-    sums the scores on the way.  In the last table all are at their root, but
-    for messages that answer each other in a circle.
+def _towards_roots(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Steps of doubling length, and every message's way to its root.
+
+    Both have rows (id, up, steps, total, root): `up` is the message that many
+    steps above, NULL beyond the root; `total` sums the scores on the way.  A
+    message that has reached its root is joined no more.  Messages that answer
+    each other in a circle never do, and are left out of the second table.
     """
     above = messages.select(F.col("id").alias("up"))
-    start = messages.join(above, F.col("parent") == F.col("up"), "left")
-    levels = [kept(start.select("id", "up", F.lit(1).cast("long").alias("steps"), F.col("score").alias("total"), F.when(F.col("up").isNull(), F.col("id")).alias("root")))]
-    before = None
-    while (left := levels[-1].where("up IS NOT NULL").count()) not in (0, before):
+    start = kept(messages.join(above, F.col("parent") == F.col("up"), "left").select(
+        "id", "up", F.lit(1).cast("long").alias("steps"), F.col("score").alias("total"), F.when(F.col("up").isNull(), F.col("id")).alias("root")
+    ))
+    done, under_way, before = [start.where("up IS NULL")], [start.where("up IS NOT NULL")], None
+    while (left := under_way[-1].count()) not in (0, before):
         before = left
-        a, b = levels[-1].alias("a"), levels[-1].alias("b")
-        levels.append(kept(a.join(b, F.col("a.up") == F.col("b.id"), "left").select(
-            "a.id", "b.up", (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"),
-            (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"), F.coalesce("b.root", "a.root").alias("root"),
-        )))
-    return levels
+        a, b = under_way[-1].alias("a"), _together([*done, under_way[-1]]).alias("b")
+        further = kept(a.join(b, F.col("a.up") == F.col("b.id")).select(
+            "a.id", "b.up", (F.col("a.steps") + F.col("b.steps")).alias("steps"), (F.col("a.total") + F.col("b.total")).alias("total"), "b.root"
+        ))
+        done.append(further.where("up IS NULL"))
+        under_way.append(further.where("up IS NOT NULL"))
+    return under_way, _together(done)
 
 
-def ranked_branches(levels: list[DataFrame], messages: DataFrame, branches: int | None) -> DataFrame:
+def ranked_branches(ways: DataFrame, messages: DataFrame, branches: int | None) -> DataFrame:
     """The `branches` best leaves of every root as (leaf, root, rank, score); all of them if it is None.
 
     A branch scores the mean of its messages; ties go to the smaller leaf.
     """
     answered = messages.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct()
-    leaves = levels[-1].where("up IS NULL").join(answered, "id", "left_anti").select(F.col("id").alias("leaf"), "root", (F.col("total") / F.col("steps")).alias("score"))
+    leaves = ways.join(answered, "id", "left_anti").select(F.col("id").alias("leaf"), "root", (F.col("total") / F.col("steps")).alias("score"))
     best = Window.partitionBy("root").orderBy(F.desc("score"), "leaf")
     ranked = leaves.withColumn("rank", F.row_number().over(best))
     return ranked if branches is None else ranked.where(F.col("rank") <= branches)
@@ -82,15 +91,15 @@ def conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     values = F.struct("parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     once = messages.where("id IS NOT NULL").groupBy("id").agg(F.min(values).alias("m")).select("id", "m.*")
     keys = kept(once.select("id", "parent", "score"))
-    levels = _towards_roots(keys)
-    chosen = kept(ranked_branches(levels, keys, branches))
-    members = chosen.select("leaf", F.col("leaf").alias("id"), F.lit(0).cast("long").alias("back"))
-    # From the longest step to the shortest, each doubles what is known of a branch.
-    for level in reversed(levels[:-1]):
-        both = F.array(F.struct("id", "back"), F.struct(F.col("up").alias("id"), (F.col("back") + F.col("steps")).alias("back")))
-        members = members.join(level.select("id", "up", "steps"), "id").select("leaf", F.inline(F.filter(both, lambda m: m["id"].isNotNull())))
+    levels, ways = _towards_roots(keys)
+    chosen = kept(ranked_branches(ways, keys, branches))
+    members = [chosen.select("leaf", F.col("leaf").alias("id"), F.lit(0).cast("long").alias("back"))]
+    # From the longest step to the shortest, each adds what lies that far above the messages known so far.
+    for level in reversed(levels):
+        found = _together(members).join(level.select("id", "up", "steps"), "id")
+        members.append(kept(found.select("leaf", F.col("up").alias("id"), (F.col("back") + F.col("steps")).alias("back"))))
     turn = F.struct((-F.col("back")).alias("place"), "role", "text")
-    whole = members.join(once.select("id", "role", "text"), "id").groupBy("leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = _together(members).join(once.select("id", "role", "text"), "id").groupBy("leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     segment = lambda text, learned: F.struct(text.alias("text"), learned.alias("learned"))
     spelled = F.flatten(F.transform("turns", lambda t: F.array(
         segment(F.concat(F.lit("<turn "), F.url_encode(t["role"]), F.lit(">\n")), F.lit(False)),
