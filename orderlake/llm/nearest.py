@@ -83,6 +83,7 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 10, id_col: str =
     go to the smaller id.  Vectors that are NULL, zero, or hold NULL or
     non-finite components take no part, nor do those whose length differs from
     the most common one.  With k candidates or fewer, all are returned.
+    Repeated rows count once.
 
     The index holds every vector.  Only its `PIVOTS` pivots are a sample.  Of
     equal vectors only the k + 1 smallest ids can be among k nearest, so no
@@ -95,8 +96,8 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 10, id_col: str =
     pivots = np.array([r["vector"] for r in sample], float)
     visited = max(int(np.ceil(VISITED * len(pivots))), min(len(pivots), 2 * k))
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    posted = _posted(rows.withColumn("nth", among_equals).where(F.col("nth") <= k + 1).select("id", "vector"), pivots, min(FILES, len(pivots)))
-    asked = rows.where(queries)
+    posted = _posted(rows.distinct().withColumn("nth", among_equals).where(F.col("nth") <= k + 1).select("id", "vector"), pivots, min(FILES, len(pivots)))
+    asked = rows.where(queries).distinct()
     query_parts = asked.count() // QUERY_ROWS + 1
     parts = posted.groupBy("pivot").agg(F.ceil(F.count("*") / FILE_ROWS).alias("parts"))
 

@@ -38,3 +38,9 @@ def test_few_vectors_are_all_returned(spark):
     found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "id = 0").orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, float(i)) for i in range(1, 6)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), "id = 0").count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0])] * 12 + [(5, [1.0, 0.0]), (7, [3.0, 0.0]), (7, [3.0, 0.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id = 0")
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 5, 0.0), (0, 2, 7, 2.0)]
