@@ -11,7 +11,7 @@ from orderlake.functions import text as T
 from orderlake.operators.conform import conform_stores
 from orderlake.operators.dedup import distinct_rows, keep_one_order
 from orderlake.plans import duck
-from orderlake.sources.catalog import write_table
+from orderlake.sources.catalog import write_split, write_table
 from orderlake.sources.files import read_table
 
 
@@ -86,13 +86,12 @@ def conform_orders(orders: DataFrame, typed_table: str, quarantine_table: str) -
     """Write rows that type cleanly to `typed_table` and the others, with
     their raw text and failed column names, to `quarantine_table`.
 
-    The raw table is scanned once per output instead of being cached, which
-    keeps memory flat however large the input is.
+    The raw table is read and parsed once for both.
     """
-    tagged = type_orders(orders)
-    bad = F.size("failed_columns") > 0
-    write_table(tagged.where(bad).select("raw.*", "failed_columns"), quarantine_table)
-    return write_table(tagged.where(~bad).select(*TYPED_ORDER_COLUMNS), typed_table)
+    failed = F.size("failed_columns") > 0
+    tagged = type_orders(orders).withColumns({"failed": failed, "raw": F.when(failed, F.col("raw"))})
+    columns = (list(TYPED_ORDER_COLUMNS), ["raw.*", "failed_columns"])
+    return write_split(tagged, "failed", (typed_table, quarantine_table), columns)[0]
 
 
 def conform_types(

@@ -97,6 +97,12 @@ def write_table(
         return spark.table(name)
     version = _version_path(spark, name)
     df.write.format(fmt).partitionBy(*partition_by).mode("errorifexists").save(version)
+    return _switch(df, name, version, fmt, partition_by)
+
+
+def _switch(df: DataFrame, name: str, version: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Let an existing table read the finished files in `version`, which hold the columns of `df`."""
+    spark = df.sparkSession
     same = _columns(spark.table(name)) == _columns(df) and _described(spark, name, "Provider").lower() == fmt.lower()
     if same and not partition_by and not _partition_columns(spark, name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
@@ -106,6 +112,31 @@ def write_table(
     return spark.table(name)
 
 
+def write_split(df: DataFrame, flag: str, names: tuple[str, str], columns: tuple[Sequence[str], Sequence[str]]) -> tuple[DataFrame, DataFrame]:
+    """Create or replace two managed tables from one pass over `df`.
+
+    Rows whose boolean `flag` is false go to the first table, the others to the
+    second; each table keeps its own `columns` (SQL expressions).  `df` is
+    computed once: its rows are written in two parts.  The first table reads its
+    part in place, so its columns must be columns of `df`.  The second is
+    rewritten from its part, which should be the smaller one.
+    """
+    spark = df.sparkSession
+    for name in names:
+        _refuse_streamed(spark, name)
+        if "." in name:
+            create_layer(spark, name.split(".")[0])
+    version = _version_path(spark, names[0])
+    df.write.format(DEFAULT_FORMAT).partitionBy(flag).mode("errorifexists").save(version)
+    parts = spark.read.schema(df.schema).format(DEFAULT_FORMAT).load(version)
+    second = write_table(parts.where(flag).selectExpr(*columns[1]), names[1])
+    first, files = df.select(*columns[0]), f"{version}/{flag}=false"
+    if spark.catalog.tableExists(names[0]):
+        return _switch(first, names[0], files), second
+    _create_over(first, names[0], files)
+    return spark.table(names[0]), second
+
+
 def _create_over(
     df: DataFrame,
     name: str,

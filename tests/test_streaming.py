@@ -64,8 +64,8 @@ def test_landing_continues_by_the_table_name_alone(spark, tmp_path):
 def test_values_with_line_breaks_survive(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     _arrive(spark, inbox, "a", [("1", "7", "10\n00", "3/5/2022 1:00:00 PM")])
-    jobs.run(jobs.land_orders(spark, f"{inbox}/*", "bronze.stream_broken_lines", str(tmp_path / "ck"), multiline=True))
-    ingest_exports(spark, {"broken_lines": f"{inbox}/a"}, multiline=True)
+    jobs.run(jobs.land_orders(spark, f"{inbox}/*", "bronze.stream_broken_lines", str(tmp_path / "ck")))
+    ingest_exports(spark, {"broken_lines": f"{inbox}/a"})
     for table in ("bronze.stream_broken_lines", "bronze.broken_lines"):
         assert [r["order_amount"] for r in spark.table(table).collect()] == ["10\n00"]
 

@@ -2,8 +2,9 @@
 
 import pytest
 from orderlake.functions import text as T
+from orderlake.plans.cleaning import TYPED_ORDER_COLUMNS, conform_orders
 from orderlake.plans.geography import store_zones
-from orderlake.sources.catalog import append_table, create_keyed_table, merge_by_key, merge_into_buckets, table_location, write_table
+from orderlake.sources.catalog import append_table, create_keyed_table, merge_by_key, merge_into_buckets, table_location, write_split, write_table
 from pyspark.sql import functions as F
 
 
@@ -65,3 +66,28 @@ def test_numbers_beyond_the_money_type_are_null(spark):
 def test_one_store_is_one_zone(spark):
     one = spark.createDataFrame([(1, -23.5, -46.6)], "store_id long, store_latitude double, store_longitude double")
     assert [r.zone for r in store_zones(one).collect()] == [0]
+
+
+def test_one_pass_fills_two_tables(spark):
+    names, columns = ("silver.split_good", "silver.split_bad"), (["a"], ["b", "a + 1 AS c"])
+    for rows in ([(1, "x", False), (2, "y", True), (2, "y", True)], [(3, "z", False)], [(4, "w", True)], []):
+        df = spark.createDataFrame(rows, "a int, b string, bad boolean")
+        good, bad = write_split(df, "bad", names, columns)
+        assert [tuple(r) for r in good.collect()] == [(a,) for a, _, flag in rows if not flag]
+        assert [tuple(r) for r in bad.collect()] == [(b, a + 1) for a, b, flag in rows if flag]
+        assert spark.table(names[0]).count() == len([r for r in rows if not r[2]])
+
+
+def test_conforming_reads_the_raw_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(str(i), "7", "1", "done", "x" if i == 3 else "5", None, None, None, None, None) for i in range(9)], ", ".join(f"{c} string" for c in TYPED_ORDER_COLUMNS))
+    typed = conform_orders(rows.mapInArrow(count, rows.schema), "silver.once_typed", "silver.once_failed")
+    assert (typed.count(), seen.value) == (8, 9)
+    failed = spark.table("silver.once_failed").collect()
+    assert [(r.order_id, r.order_amount, r.failed_columns) for r in failed] == [("3", "x", ["order_amount"])]
