@@ -1,6 +1,7 @@
 """Licence recognition on public licence texts, wrapped and bare, and on texts without any."""
 
 import re
+import textwrap
 
 from orderlake.llm.licences import MARKS, RULES, SENTENCES, licence_notices, licences_in
 
@@ -54,6 +55,56 @@ def test_original_notices():
     assert {text: [x[0] for x in licences_in(text)] for text in notices} == {text: [name] for text, name in notices.items()}
 
 
+def _as_comment(text):
+    return "/*\n" + "".join(f" * {line}\n" for line in textwrap.wrap(text, 60)) + " */"
+
+
+def test_names_and_notices_of_common_licences():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("library", "Library General", "2"): "LGPL-2.0-or-later",
+        gnu.format("program", "Affero General", "3"): "AGPL-3.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": "GPL-2.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-only": "LGPL-3.0-only",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:": "Zlib",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "OFL-1.1",
+        "Licensed under the EUPL, Version 1.2": "EUPL-1.2",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "SPDX-License-Identifier: EPL-1.0": "EPL-1.0",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")": "MPL-1.1",
+        "The contents of this file are subject to the terms of the Common Development and Distribution License, Version 1.0 only": "CDDL-1.0",
+        "Released under CC0 1.0 Universal.": "CC0-1.0",
+        "This package is distributed under the Artistic License 2.0.": "Artistic-2.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted, provided that": "PostgreSQL",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "0BSD",
+        "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is allowed as long as the name is changed.": "WTFPL",
+        "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "Distributed under the University of Illinois/NCSA Open Source License.": "NCSA",
+        "Released under the Microsoft Public License (Ms-PL).": "MS-PL",
+        "Licensed under the 3-clause BSD license": "BSD-3-Clause",
+        "It is available under GPLv3 or later.": "GPL-3.0-or-later",
+    }
+    for write in (str, _as_comment, str.upper):
+        assert {text: [x[0] for x in licences_in(write(text))] for text in notices} == {text: [name] for text, name in notices.items()}
+    assert [x[0] for x in licences_in("Licensed under either of Apache License, Version 2.0 or MIT license at your option.")] == ["Apache-2.0", "MIT"]
+    assert [x[0] for x in licences_in("MIT License\n\nCopyright (c) 2020 Someone\n\n" + MIT)] == ["MIT"]
+    assert [x[0] for x in licences_in("Apache License\nVersion 2.0, January 2004\n\nTERMS")] == ["Apache-2.0"]
+    for other in ("Not licensed under the MIT License.", "It works with the MIT License and with GPLv3.", "This code is no longer released under the MIT License"):
+        assert licences_in(other) == []
+
+
+def test_holders_have_room():
+    for holder in ("the University", "Example Networks, Inc.", "the Regents of the University of Somewhere"):
+        assert [x[0] for x in licences_in(BSD + NAMES.replace("the copyright holder", holder))] == ["BSD-3-Clause"]
+    advertising = "\n 3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\n This product includes software developed by the University.\n"
+    assert [x[0] for x in licences_in(BSD + advertising + NAMES)] == ["BSD-4-Clause"]
+
+
 def test_longest_ordered_rule_wins():
     assert [x[0] for x in licences_in(BSD)] == ["BSD-2-Clause"]
     assert [x[0] for x in licences_in(BSD + NAMES)] == ["BSD-3-Clause"]
@@ -77,5 +128,5 @@ def test_every_notice_is_found_where_it_stands(spark, sf01):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "Released under the MIT License", 1), (1, None, 2), (2, "", 3), (3, "a license. " * 20000, 4)]
+    rows = [(None, "Released under the MIT License", 1), (1, None, 2), (2, "", 3), (3, "a license. " * 20000, 4), (4, "subject to the name of " * 100000, 5)]
     assert [(r.id, r.licence) for r in licence_notices(spark.createDataFrame(rows, "doc_id long, text string, start int")).collect()] == [(None, "MIT")]
