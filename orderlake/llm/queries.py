@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.alignment import aligned_tokens
-from orderlake.llm.fingerprints import edited_fingerprints
+from orderlake.llm.fingerprints import edited_fingerprints, near_copy_groups
 from orderlake.llm.jaccard_join import linked_texts
 from orderlake.llm.language import fit, identified
 from orderlake.llm.licences import licence_notices
@@ -101,6 +101,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("chars").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), *marks, "near_edited", "near_next")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its group of near copies, found through the bands of their fingerprints."""
+    return near_copy_groups(_table(spark, data_dir, "documents")).select(F.col("id").alias("doc_id"), F.col("group").alias("group_id"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its language, predicted by a model that has not seen a fixed quarter of the documents."""
     docs = _table(spark, data_dir, "documents")
