@@ -10,7 +10,7 @@ from orderlake.operators.dedup import keep_one_order
 from orderlake.operators.quantiles import grouped_quantiles
 from orderlake.plans import duck
 from orderlake.plans.arrivals import EXACT, created_before_arrival
-from orderlake.sources.files import read_table
+from orderlake.sources.files import checkpoint_root, read_table
 
 #: Dates before a date that tell what is usual for a store.
 USUAL_DATES = 28
@@ -78,7 +78,10 @@ def late_causes(orders: DataFrame, late_minutes: float = LATE_MINUTES) -> DataFr
     A stage's usual time is its exact median over all orders whose moments are
     complete and in order.  The stage furthest above it is the cause.
     """
+    checkpoint_root(orders.sparkSession)
     moments = keep_one_order(orders).select(T.whole_number("store_id").alias("store_id"), *[T.local_moment(f"order_moment_{s}").alias(s) for s in ("created", *STAGES)])
+    # Reading a moment is dear, and the steps below name each several times; kept, its text is read once.
+    moments = moments.checkpoint()
     in_order = " AND ".join(f"{a} <= {b}" for a, b in zip(["created", *STAGES], STAGES))
     kept = moments.where(in_order)
     took = [T.seconds_between(a, b).cast("long").alias(b) for a, b in zip(["created", *STAGES], STAGES)]

@@ -66,7 +66,7 @@ def test_alerts_by_hand(spark):
     assert A.revenue_alerts(rows.limit(0)).count() == 0
 
 
-def test_cause_by_hand(spark):
+def test_cause_by_hand(spark, capsys):
     # Made-up orders: each stage takes 5 minutes; in the last order the third takes 50 and the fifth as long.
     def order(number: str, minutes: list[int]) -> tuple:
         moments, now = {}, datetime(2022, 3, 5, 1)
@@ -76,7 +76,12 @@ def test_cause_by_hand(spark):
         return tuple({"order_id": number, "store_id": " 07", "order_status": "FINISHED", **moments}.get(c) for c in RAW_ORDER_COLUMNS)
 
     rows = [order(str(i), [5] * 6) for i in range(4)] + [order("late", [5, 5, 50, 5, 50, 5])]
-    assert [tuple(r) for r in A.late_causes(spark.createDataFrame(rows, RAW_ORDERS_SCHEMA)).collect()] == [(7, "collected", 1, 45.0)]
+    found = A.late_causes(spark.createDataFrame(rows, RAW_ORDERS_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [(7, "collected", 1, 45.0)]
+    # The moments' text is read once, not again in every later step.
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "order_moment" not in plan
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
