@@ -3,7 +3,8 @@
 import math
 
 import numpy as np
-from orderlake.llm.nearest import nearest_vectors
+import pyarrow as pa
+from orderlake.llm.nearest import POSTED_BYTES, _post, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -44,3 +45,13 @@ def test_repeated_rows_count_once(spark):
     rows = [(0, [1.0, 0.0])] * 12 + [(5, [1.0, 0.0]), (7, [3.0, 0.0]), (7, [3.0, 0.0])]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id = 0")
     assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 5, 0.0), (0, 2, 7, 2.0)]
+
+
+def test_many_queries_are_posted_in_small_batches():
+    vectors = np.random.default_rng(2).normal(size=(2000, 64))
+    batch = pa.record_batch({"id": pa.array(range(2000)), "vector": pa.array(vectors.tolist())})
+    posted = list(_post(vectors[:256], 150)([batch]))
+    assert max(b.nbytes for b in posted) < 1.2 * POSTED_BYTES
+    found = pa.Table.from_batches(posted)
+    assert found.column("id").to_pylist() == [i for i in range(2000) for _ in range(150)]
+    assert found.column("vector")[-1].as_py() == vectors[-1].tobytes()
