@@ -1,6 +1,7 @@
 """Sampled segmentations: exact round trips, distinctness, and the distribution they are drawn from."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from made_up import texts
 from orderlake.llm.language import log_likelihoods
 from orderlake.llm.lattice import Vocabulary, vocabulary_file
-from orderlake.llm.segmentation import decoded, rank_probabilities, sampled, sampled_segmentations
+from orderlake.llm.segmentation import CHUNK, decoded, rank_probabilities, sampled, sampled_segmentations
+from orderlake.llm.words import in_chunks
 
 
 def test_every_sample_spells_the_text(spark):
@@ -62,3 +64,16 @@ def test_long_words_stay_whole():
         ways = [sums[start] + known[spelled[start:end]] for start in range(max(0, end - 32), end) if spelled[start:end] in known]
         sums.append(max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways)))
     assert log_likelihoods(pa.array([word]), vocabulary, probability[:, None])[0, 0] == pytest.approx(sums[-1])
+
+
+def test_large_batches_are_searched_in_little_memory():
+    vocabulary = Vocabulary(vocabulary_file())
+    probability, words = rank_probabilities(vocabulary), np.random.default_rng(3).integers(0, 5000, (1500, 200))
+    batch = pa.record_batch({"text": pa.array([" ".join(f"w{w}" for w in row) for row in words.tolist()])})
+    tracemalloc.start()
+    for chunk in in_chunks(batch, "text", CHUNK):
+        for _ in sampled(chunk.column("text"), np.arange(len(chunk)), vocabulary, probability, 2):
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
