@@ -1,3 +1,7 @@
+import pytest
+from pyspark.sql import functions as F
+
+from orderlake.sources import csv
 from orderlake.sources.jdbc import Credentials, jdbc_options, oracle_thin_url, sqlserver_url
 
 
@@ -177,3 +181,25 @@ def test_append_widening_fills_columns_the_batch_lacks(spark):
     out = append_widening(spark.createDataFrame([("b", 2, "new")], "name string, id long, tag string"), "silver_t.partial")
     assert out.columns == ["id", "name", "score", "tag"]
     assert sorted(map(tuple, out.collect()), key=str) == [(1, "a", 10.0, None), (2, "b", None, "new")]
+
+
+@pytest.mark.parametrize("value, spans", [("a\nb", True), ("a\rb", True), ('"\r\n', True), ('a"b', False), ("x,y", False), (None, False)])
+def test_values_that_span_lines_are_noticed(spark, tmp_path, value, spans):
+    folder = str(tmp_path / "export")
+    rows = spark.createDataFrame([("1", "plain"), ("2", value)], "id string, note string")
+    csv.write_csv(rows, folder)
+    assert csv.spans_lines(spark, folder) == spans
+    if not spans:
+        assert sorted(csv.read_csv(spark, folder, multiline=False).collect()) == sorted(rows.collect())
+
+
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    csv.write_csv(spark.range(20_000).selectExpr("CAST(id AS string) AS id").coalesce(1), folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = csv.read_csv(spark, folder, multiline=csv.spans_lines(spark, folder))
+        assert rows.groupBy(F.spark_partition_id()).count().count() > 1
+        assert rows.distinct().count() == rows.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
